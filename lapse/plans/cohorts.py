@@ -65,8 +65,9 @@ def retention_matrix(retention: DataFrame) -> DataFrame:
                    F.struct("months_since", "pct_retained")))).alias("m"))
     offsets = F.when(k >= 1, F.sequence(F.lit(1), k)).otherwise(
         F.array().cast("array<int>"))
-    retained = F.transform(offsets, lambda i: F.element_at(F.col("m"), i).cast("double"))
-    return per_cohort.select("cohort_date", retained.alias("retained")).orderBy("cohort_date")
+    retained = F.transform("offsets", lambda i: F.element_at(F.col("m"), i).cast("double"))
+    return (per_cohort.withColumn("offsets", offsets)
+            .select("cohort_date", retained.alias("retained")).orderBy("cohort_date"))
 
 
 def write_retention_matrix(t: Tables, path: str) -> DataFrame:
@@ -95,10 +96,11 @@ SELECT cohort_date, strftime(cohort_date, '%B %Y') AS cohort, months_since,
   active_customers, cohort_n, {rate_sql('active_customers', 'cohort_n')} AS pct_retained
 FROM withn"""
 RETENTION_MATRIX_SQL = f"""WITH r AS ({COHORT_RETENTION_SQL}),
-k AS (SELECT coalesce(max(months_since), 0) AS k FROM r)
-SELECT c.cohort_date,
-  CASE WHEN (SELECT k FROM k) = 0 THEN CAST([] AS DOUBLE[]) ELSE
-  list_transform(range(1, (SELECT k FROM k) + 1),
-    i -> (SELECT max(pct_retained) FROM r r2
-          WHERE r2.cohort_date = c.cohort_date AND r2.months_since = i)) END AS retained
-FROM (SELECT DISTINCT cohort_date FROM r) c"""
+cohorts AS (SELECT DISTINCT cohort_date FROM r),
+offsets AS (SELECT unnest(range(1, (SELECT coalesce(max(months_since), 0) FROM r) + 1)) AS i),
+cells AS (
+  SELECT c.cohort_date, o.i, r.pct_retained FROM cohorts c CROSS JOIN offsets o
+  LEFT JOIN r ON r.cohort_date = c.cohort_date AND r.months_since = o.i),
+lists AS (SELECT cohort_date, list(pct_retained ORDER BY i) AS retained FROM cells GROUP BY 1)
+SELECT c.cohort_date, coalesce(l.retained, CAST([] AS DOUBLE[])) AS retained
+FROM cohorts c LEFT JOIN lists l USING (cohort_date)"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,7 @@ def build_session(master: str | None = None, app_name: str = "lapse",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -39,14 +41,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that must cut lineage or write intermediate tables put them here, so every
-    executor can read them back after a loss. A missing setting is an error: a
-    machine-local fallback would break on a cluster.
+    executor can read them back after a loss. A missing setting is an error on a
+    cluster, where a machine-local fallback would break; a local-mode session without
+    the setting gets a fresh folder of its own.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder and not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+        folder = sc.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors "
-            "(sparkContext.setCheckpointDir) before running jobs that checkpoint")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by all "
+                "executors before running jobs that checkpoint")
+        # A local-mode session runs on one machine, so a fresh local folder is shared.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lapse-checkpoints-"))
+        folder = sc.getCheckpointDir()
     return folder
 
 
