@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapse.operators import checks
 from lapse.plans import approx, churn, cohorts, features, metrics, model, profile, rfm, value
 from lapse.session import work_folder
+from lapse.sources import ingest, keys, layout, loader, sql
+from lapse.sources.schemas import RAW
 from lapse.sources.tables import Tables
 
 
@@ -217,3 +220,50 @@ def score_customers(spark: SparkSession, folder: str) -> DataFrame:
     model.train_churn_models(rows, models)
     predictions = model.score_customers(model_input(spark, folder), models)
     return model.write_predictions(predictions, work_folder(spark, "predictions"))
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_primary_keys(_t(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_foreign_keys(_t(spark, folder))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_not_null(_t(spark, folder))
+
+
+def check_types(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_types(_t(spark, folder))
+
+
+def check_soft_links(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_soft_links(_t(spark, folder))
+
+
+def load_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    return loader.load_dataset(_t(spark, folder), work_folder(spark, "load"))
+
+
+def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.typed_products(_t(spark, folder).products)
+
+
+def sql_query(spark: SparkSession, folder: str) -> DataFrame:
+    return sql.run_sql(_t(spark, folder), sql.packaged_query("revenue_by_category"))
+
+
+def review_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
+    return keys.with_surrogate_key(_t(spark, folder).reviews, "review_pk")
+
+
+def partitioned_layout(spark: SparkSession, folder: str) -> DataFrame:
+    path = work_folder(spark, "payments_by_type")
+    layout.write_partitioned(_t(spark, folder).payments, path, "payment_type")
+    return layout.read_partition(spark, path, RAW["order_payments"], "payment_type", "voucher")
+
+
+def bucketed_layout(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return layout.bucketed_join(spark, t.orders, t.customers, work_folder(spark, "bucketed"))
