@@ -15,9 +15,11 @@ from lapse.plans.churn import spend_per_person
 from lapse.plans.purchases import PERSON, TS, purchases
 from lapse.sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketch: 0.5% keeps a 2% error
-# bound at four standard deviations, with 2^16 registers (about 48 KB) per group.
-DISTINCT_RSD = 0.005
+# Requested relative standard deviation of the distinct-count sketch. Spark sizes the
+# sketch at 2^15 registers (about 26 KB per group) for it, a true deviation of about
+# 0.57%, so a 2% error bound sits at three and a half deviations. Halving it again
+# quadruples the per-group state for little gain.
+DISTINCT_RSD = 0.0075
 # Rank accuracy of the quantile summary: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
