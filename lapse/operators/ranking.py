@@ -7,8 +7,8 @@ spread over all partitions:
 1. range-partition the rows on the sort keys and sort inside each partition;
 2. number rows inside each partition (``monotonically_increasing_id`` counts up in
    partition order) and tag the partition id;
-3. checkpoint the tagged rows, because range bounds come from sampling and a
-   recomputation could move rows between partitions;
+3. write the tagged rows to the shared checkpoint folder, because range bounds come
+   from sampling and a recomputation could move rows between partitions;
 4. add the number of rows in all earlier partitions, from a table with one row per
    partition (bounded by the partition count, so it is safe to broadcast).
 
@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapse.session import checkpoint_dir
+from lapse.session import work_folder
 
 _PART, _LOCAL, _OFFSET, _START = "_rank_part", "_rank_local", "_rank_offset", "_rank_start"
 
@@ -35,18 +35,16 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return it read back.
+def materialize(df: DataFrame, purpose: str = "ranked") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Used where later steps must see exactly the same rows, even after an executor
-    loss. The rows are cached while the checkpoint is written, so the plan runs once.
+    loss: the written table cuts the lineage, is compressed column by column, and
+    costs one job (a row checkpoint would need a cache or a second computation).
     """
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def positions(df: DataFrame, order_by: Sequence[Column], name: str = "position",

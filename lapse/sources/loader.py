@@ -188,3 +188,42 @@ def stored_row_counts(spark: SparkSession, out: str) -> DataFrame:
     frames = [spark.read.parquet(f"{out}/{n}").agg(F.count(F.lit(1)).alias("rows_loaded"))
               .select(F.lit(n).alias("table_name"), "rows_loaded") for n in LOAD_ORDER]
     return reduce(DataFrame.unionByName, frames)
+
+
+def _accepted_sql(name: str) -> str:
+    """DuckDB SQL for the rows of ``name`` the load accepts (reference for tests)."""
+    conds = []
+    if name in PRIMARY_KEYS:
+        keys = PRIMARY_KEYS[name]
+        key_list = ", ".join(keys)
+        source = f"(SELECT DISTINCT * FROM {name})"
+        conds += [f"{k} IS NOT NULL" for k in keys]
+        conds.append(f"({key_list}) IN (SELECT ({key_list}) FROM {source} "
+                     f"WHERE {' AND '.join(f'{k} IS NOT NULL' for k in keys)} "
+                     f"GROUP BY ALL HAVING count(*) = 1)")
+    else:
+        source = name
+    if name == "customers":
+        conds.append("customer_unique_id IS NOT NULL")
+    for table, column in STATE_COLUMNS:
+        if table == name:
+            conds.append(f"({column} IS NULL OR length(rtrim({column}, ' ')) <= 2)")
+    if name == "products":
+        conds += [f"({m} IS NULL OR ({m} = floor({m}) AND {m} BETWEEN {INT_MIN} AND {INT_MAX}))"
+                  for m in PRODUCT_MEASURES]
+    for child, column, parent, parent_column in FOREIGN_KEYS:
+        if child == name:
+            conds.append(f"({column} IS NULL OR {column} IN "
+                         f"(SELECT {parent_column} FROM acc_{parent}))")
+    where = " AND ".join(conds) if conds else "TRUE"
+    return f"acc_{name} AS (SELECT * FROM {source} WHERE {where})"
+
+
+# Reference SQL (DuckDB dialect) for the load's per-table counts.
+LOAD_DATASET_SQL = ("WITH " + ",\n".join(_accepted_sql(n) for n in LOAD_ORDER) + "\n"
+                    + " UNION ALL ".join(
+                        f"SELECT '{n}' AS table_name, (SELECT count(*) FROM {n}) AS rows_read, "
+                        f"(SELECT count(*) FROM acc_{n}) AS rows_loaded, "
+                        f"(SELECT count(*) FROM {n}) - (SELECT count(*) FROM acc_{n}) "
+                        f"AS rows_rejected" for n in LOAD_ORDER))
+LOAD_RESTART_SQL = (f"SELECT table_name, rows_loaded FROM ({LOAD_DATASET_SQL})")

@@ -135,3 +135,10 @@ def test_append_binds_by_name_and_upsert_is_idempotent(spark, tmp_path):
     assert twice.count() == twice.select("order_id").distinct().count()
     with pytest.raises(ValueError):
         incremental.append_rows(spark, path, batch.drop("order_status"))
+
+
+def test_load_counts_match_reference_sql(spark, tmp_path):
+    from tests.oracle import assert_same, duck
+    path = data_dir("odd")
+    counts = loader.load_dataset(Tables.read(spark, path), str(tmp_path / "out"))
+    assert_same(counts, loader.LOAD_DATASET_SQL, duck(path))
