@@ -70,6 +70,23 @@ def retention_matrix(retention: DataFrame) -> DataFrame:
             .select("cohort_date", retained.alias("retained")).orderBy("cohort_date"))
 
 
+def retention_wide(retention: DataFrame, max_months: int | None = None) -> DataFrame:
+    """The matrix as columns ``m1 .. mK`` (pivot), for tools that draw a heatmap.
+
+    Pivot values are listed explicitly, so Spark does not scan for them; K is the largest
+    offset present unless ``max_months`` caps it.
+    """
+    k = max_months
+    if k is None:
+        k = retention.agg(F.coalesce(F.max("months_since"), F.lit(0))).first()[0]
+    later = retention.where(F.col("months_since") > 0)
+    wide = (retention.select("cohort_date").distinct()
+            .join(later.groupBy("cohort_date").pivot("months_since", list(range(1, k + 1)))
+                  .agg(F.first("pct_retained")), "cohort_date", "left"))
+    return wide.select("cohort_date", *[F.col(str(i)).alias(f"m{i}") for i in range(1, k + 1)]) \
+        .orderBy("cohort_date")
+
+
 def write_retention_matrix(t: Tables, path: str) -> DataFrame:
     """Write the heatmap's matrix to ``path`` (overwrite) and return it read back."""
     retention_matrix(cohort_retention(t)).write.mode("overwrite").parquet(path)

@@ -206,6 +206,9 @@ def model_roundtrip(rows: DataFrame, forest: RandomForestClassificationModel,
     """
     save_models(path, forest, stats)
     loaded = load_forest(path)
+    scaler = load_scaler(rows.sparkSession, path)
+    if scaler.exceptAll(stats).count() or stats.exceptAll(scaler).count():
+        raise RuntimeError(f"scaler read back from {path} differs from the one written")
     loaded.setProbabilityCol("p_loaded").setRawPredictionCol("raw_loaded") \
           .setPredictionCol("pred_loaded")
     data = _assemble(rows, MODEL_FEATURES)
@@ -258,8 +261,10 @@ def train_churn_models(rows: DataFrame, model_path: str, trees: int = 100,
     save_models(model_path, forest, stats)
     summary = evaluate("logistic_regression", predict_logistic(logistic, test_z)).unionByName(
         evaluate("random_forest", predict_forest(forest, test_z)))
-    return TrainingRun(summary, logistic_coefficients(logistic), forest_importances(forest),
-                       logistic, forest, stats)
+    coefficients, importances = logistic_coefficients(logistic), forest_importances(forest)
+    coefficients.write.mode("overwrite").parquet(f"{model_path}/report/coefficients")
+    importances.write.mode("overwrite").parquet(f"{model_path}/report/importances")
+    return TrainingRun(summary, coefficients, importances, logistic, forest, stats)
 
 
 def score_customers(rows: DataFrame, model_path: str, scored_at=None) -> DataFrame:

@@ -64,3 +64,43 @@ CSV_INGEST_SQL = "SELECT product_id, product_category_name, " + ", ".join(
     for m in PRODUCT_MEASURES) + ", " + " OR ".join(
     f"coalesce({m} <> floor({m}), false)" for m in PRODUCT_MEASURES) + \
     " AS type_error FROM products"
+
+
+# File-name suffix of each table's CSV export: a table is read from the first file, in
+# sorted order, named "*<suffix>.csv" in the export folder.
+EXPORT_SUFFIXES = {
+    "category_translation": "category_name_translation",
+    "sellers": "sellers_dataset",
+    "products": "products_dataset",
+    "customers": "customers_dataset",
+    "shop_orders": "orders_dataset",
+    "order_items": "order_items_dataset",
+    "order_payments": "order_payments_dataset",
+    "order_reviews": "order_reviews_dataset",
+    "geolocation": "geolocation_dataset",
+}
+
+
+def find_export(spark: SparkSession, folder: str, suffix: str) -> str:
+    """Path of the first file (by name) in ``folder`` matching ``*<suffix>.csv``."""
+    jvm = spark._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*{suffix}.csv")
+    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    paths = sorted(str(status.getPath().toString()) for status in found)
+    if not paths:
+        raise FileNotFoundError(f"no *{suffix}.csv in {folder}")
+    return paths[0]
+
+
+def read_csv_exports(spark: SparkSession, folder: str):
+    """All nine tables from the CSV exports in ``folder``, as ``Tables``.
+
+    Only review exports carry quoted line breaks, so only they are read multi-line
+    (a multi-line CSV file cannot be split across tasks).
+    """
+    from lapse.sources.tables import Tables
+    frames = {name: read_csv_export(spark, find_export(spark, folder, suffix), name,
+                                    multi_line=(name == "order_reviews"))
+              for name, suffix in EXPORT_SUFFIXES.items()}
+    return Tables.of(spark, **frames)

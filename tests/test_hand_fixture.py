@@ -112,3 +112,13 @@ def test_lost_segment_rule(spark):
     names = [r.s for r in df.select(rfm.segment_of(F.col("r"), F.col("f")).alias("s"))
              .orderBy("r").collect()]
     assert names == ["lost", "at-risk", "regular"]
+
+
+def test_retention_matrix_shapes(t):
+    retention = cohorts.cohort_retention(t)
+    matrix = {r.cohort_date.month: r.retained for r in cohorts.retention_matrix(retention).collect()}
+    assert len(matrix[1]) == 8 and matrix[1][0] == 33.33 and matrix[1][1] is None
+    assert matrix[2] == [None] * 8 and matrix[4] == [None] * 8
+    wide = cohorts.retention_wide(retention).collect()
+    assert [r.cohort_date.month for r in wide] == [1, 2, 4]
+    assert wide[0].m1 == 33.33 and wide[0].m7 == 33.33 and wide[1].m1 is None

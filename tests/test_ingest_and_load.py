@@ -142,3 +142,32 @@ def test_load_counts_match_reference_sql(spark, tmp_path):
     path = data_dir("odd")
     counts = loader.load_dataset(Tables.read(spark, path), str(tmp_path / "out"))
     assert_same(counts, loader.LOAD_DATASET_SQL, duck(path))
+
+
+def test_exports_found_by_suffix_and_loaded_from_csv(spark, tmp_path):
+    t = Tables.read(spark, data_dir("sf0.001"))
+    exports = tmp_path / "exports"
+    for name, suffix in ingest.EXPORT_SUFFIXES.items():
+        df = t.table(name)
+        # Columns written in reverse order: reading must bind them by header name.
+        pdf = df.select(*reversed(df.columns)).toPandas()
+        pdf.to_csv(exports / f"b_{suffix}.csv" if exports.exists() else _mk(exports, suffix),
+                   index=False, date_format="%Y-%m-%d %H:%M:%S")
+    (exports / "a_sellers_dataset.csv").write_text(
+        "seller_id,seller_zip_code_prefix,seller_city,seller_state\nx,01037,c,SP\n")
+    assert ingest.find_export(spark, str(exports), "sellers_dataset").endswith(
+        "a_sellers_dataset.csv")
+    with pytest.raises(FileNotFoundError):
+        ingest.find_export(spark, str(exports), "missing_dataset")
+    csv = ingest.read_csv_exports(spark, str(exports))
+    sellers = csv.sellers.collect()
+    assert [(r.seller_id, r.seller_zip_code_prefix) for r in sellers] == [("x", 1037)]
+    for name in ("shop_orders", "order_items", "products"):
+        got, want = csv.table(name), t.table(name)
+        assert got.schema == want.schema
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _mk(folder, suffix):
+    folder.mkdir()
+    return folder / f"b_{suffix}.csv"
