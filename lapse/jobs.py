@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapse.operators import checks
-from lapse.plans import approx, churn, cohorts, features, metrics, model, profile, rfm, value
+from lapse.plans import approx, churn, cohorts, features, model, profile, rfm, value
 from lapse.session import work_folder
 from lapse.sources import ingest, keys, layout, loader, sql
 from lapse.sources.schemas import RAW

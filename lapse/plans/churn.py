@@ -4,8 +4,9 @@ A person is *churned* when their last purchase is strictly earlier than the snap
 minus ``days`` 24-hour days; a purchase exactly on the cutoff is active. Rates are
 ``100 * churned / total`` rounded half up to two places.
 
-Several breakdowns label a person once per group (state, payment type), exactly as the
-original analysis does, so their totals can exceed the number of people.
+Several breakdowns label a person once per group (state, payment type): a person who
+bought in two states is judged separately in each, so totals can exceed the number of
+people.
 """
 
 from __future__ import annotations
@@ -18,8 +19,7 @@ from pyspark.sql import functions as F
 from lapse.functions.columns import cutoff, month_start, ratio_half_up
 from lapse.operators.ranking import tiles
 from lapse.plans.purchases import (
-    PERSON, PURCHASE_TABLES_SQL, TS, order_spend, purchases, purchases_with_items, rate_sql,
-    snapshot,
+    PERSON, PURCHASE_TABLES_SQL, TS, purchases, purchases_with_items, rate_sql, snapshot,
 )
 from lapse.sources.tables import Tables
 

@@ -18,7 +18,7 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-# Product measures; the two "lenght" spellings are the source's own column names.
+# Product measures; the two "lenght" spellings are the export's own column names.
 PRODUCT_MEASURES = (
     "product_name_lenght", "product_description_lenght", "product_photos_qty",
     "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm",
