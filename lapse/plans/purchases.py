@@ -34,21 +34,21 @@ def purchases(t: Tables, status: str = DELIVERED, exact: bool = True) -> DataFra
 
     ``exact=True`` keeps distinct rows only, so repeated exports do not count twice;
     consumers that only take minima, maxima or distinct people pass ``exact=False``
-    and skip that work, since repeats cannot change their answer. The de-duplication
-    runs after the join: distinct pairs of distinct rows are exactly the distinct joined
-    rows, and the join's partitioning on ``customer_id`` already clusters them, so no
-    extra shuffle is needed.
+    and skip that work, since repeats cannot change their answer. Each side is
+    de-duplicated before the join (exact copies collapse in map-side partial
+    aggregates, spread by all columns), which leaves the join on ``customer_id`` free
+    to be split by adaptive execution should one id hold a large share of the rows.
 
     Columns: customer_unique_id, customer_id, order_id, order_purchase_timestamp,
     customer_state, plus every other order and customer column when ``exact``.
     """
     orders = t.orders.where(F.col("order_status") == F.lit(status))
     customers = t.customers.where(F.col(PERSON).isNotNull())
-    if not exact:
-        orders = orders.select("order_id", "customer_id", TS)
-        customers = customers.select("customer_id", PERSON, "customer_state")
-    joined = orders.join(customers, "customer_id")
-    return joined.distinct() if exact else joined
+    if exact:
+        return orders.distinct().join(customers.distinct(), "customer_id")
+    orders = orders.select("order_id", "customer_id", TS)
+    customers = customers.select("customer_id", PERSON, "customer_state")
+    return orders.join(customers, "customer_id")
 
 
 def order_spend(t: Tables) -> DataFrame:
