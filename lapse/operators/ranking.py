@@ -29,12 +29,6 @@ from lapse.session import work_folder
 _PART, _LOCAL, _OFFSET, _START = "_rank_part", "_rank_local", "_rank_offset", "_rank_start"
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def materialize(df: DataFrame, purpose: str = "ranked") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
@@ -50,8 +44,11 @@ def materialize(df: DataFrame, purpose: str = "ranked") -> DataFrame:
 def positions(df: DataFrame, order_by: Sequence[Column], name: str = "position",
               num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the global order ``order_by``."""
-    n = _partitions(df, num_partitions)
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    # Without an explicit count, adaptive execution may merge neighbouring ranges; the
+    # merged partitions stay in key order, so the numbering below still holds.
+    ranged = (df.repartitionByRange(num_partitions, *order_by) if num_partitions
+              else df.repartitionByRange(*order_by))
+    ordered = ranged.sortWithinPartitions(*order_by)
     tagged = (ordered
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()

@@ -28,6 +28,10 @@ def build_session(master: str | None = None, app_name: str = "lapse",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Streaming de-duplication and join state grows with the data (no row is ever
+        # too late), so it lives in RocksDB on local disk instead of the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -18,9 +18,9 @@ def _frame(spark, n, keys, seed):
     return spark.createDataFrame(rows, "id string, k int, v double")
 
 
-@pytest.mark.parametrize("parts", [1, 3, 16])
+@pytest.mark.parametrize("parts", [None, 1, 3, 16])
 def test_positions_match_row_number(spark, parts):
-    df = _frame(spark, 500, 7, parts)
+    df = _frame(spark, 500, 7, parts or 0)
     order = [F.col("v").asc_nulls_last(), F.col("id").asc()]
     got = {r.id: r.position for r in positions(df, order, num_partitions=parts).collect()}
     ref = {r.id: r.rn for r in df.select(
