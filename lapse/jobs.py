@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapse.operators import checks
-from lapse.plans import approx, churn, cohorts, features, model, profile, rfm, value
+from lapse.plans import approx, churn, cohorts, drivers, features, model, profile, rfm, value
 from lapse.session import work_folder
 from lapse.sources import ingest, keys, layout, loader, sql
 from lapse.sources.schemas import RAW
@@ -267,3 +267,15 @@ def partitioned_layout(spark: SparkSession, folder: str) -> DataFrame:
 def bucketed_layout(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return layout.bucketed_join(spark, t.orders, t.customers, work_folder(spark, "bucketed"))
+
+
+def churn_by_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.churn_by_delivery_delay(_t(spark, folder))
+
+
+def churn_by_review_score(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.churn_by_review_score(_t(spark, folder))
+
+
+def seller_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.seller_retention(_t(spark, folder))

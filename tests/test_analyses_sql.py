@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lapse.operators import checks
-from lapse.plans import churn, cohorts, features, profile, rfm, value
+from lapse.plans import churn, cohorts, drivers, features, profile, rfm, value
 from lapse.sources import ingest
 from lapse.sources.tables import Tables
 from tests.conftest import data_dir
@@ -24,6 +24,8 @@ CASES = [
     (cohorts, "cohort_assignment"), (cohorts, "cohort_retention"),
     (rfm, "rfm_segments"), (rfm, "rfm_segment_summary"),
     (features, "customer_features"),
+    (drivers, "churn_by_delivery_delay"), (drivers, "churn_by_review_score"),
+    (drivers, "seller_retention"),
     (checks, "check_primary_keys"), (checks, "check_foreign_keys"),
     (checks, "check_not_null"), (checks, "check_types"), (checks, "check_soft_links"),
 ]
