@@ -113,11 +113,13 @@ SELECT cohort_date, strftime(cohort_date, '%B %Y') AS cohort, months_since,
   active_customers, cohort_n, {rate_sql('active_customers', 'cohort_n')} AS pct_retained
 FROM withn"""
 RETENTION_MATRIX_SQL = f"""WITH r AS ({COHORT_RETENTION_SQL}),
-cohorts AS (SELECT DISTINCT cohort_date FROM r),
-offsets AS (SELECT unnest(range(1, (SELECT coalesce(max(months_since), 0) FROM r) + 1)) AS i),
 cells AS (
-  SELECT c.cohort_date, o.i, r.pct_retained FROM cohorts c CROSS JOIN offsets o
-  LEFT JOIN r ON r.cohort_date = c.cohort_date AND r.months_since = o.i),
-lists AS (SELECT cohort_date, list(pct_retained ORDER BY i) AS retained FROM cells GROUP BY 1)
-SELECT c.cohort_date, coalesce(l.retained, CAST([] AS DOUBLE[])) AS retained
-FROM cohorts c LEFT JOIN lists l USING (cohort_date)"""
+  SELECT cohort_date,
+    unnest(range(1, (SELECT coalesce(max(months_since), 0) FROM r) + 1)) AS i
+  FROM (SELECT DISTINCT cohort_date FROM r)),
+filled AS (
+  SELECT c.cohort_date, c.i, r.pct_retained
+  FROM cells c LEFT JOIN r ON r.cohort_date = c.cohort_date AND r.months_since = c.i),
+lists AS (SELECT cohort_date, list(pct_retained ORDER BY i) AS retained FROM filled GROUP BY 1)
+SELECT d.cohort_date, coalesce(l.retained, CAST([] AS DOUBLE[])) AS retained
+FROM (SELECT DISTINCT cohort_date FROM r) d LEFT JOIN lists l USING (cohort_date)"""

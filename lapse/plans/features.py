@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.columns import cutoff, whole_days
-from lapse.plans.purchases import (
-    PERSON, PURCHASE_TABLES_SQL, TS, purchases, purchases_with_items, snapshot,
-)
+from lapse.plans.purchases import PERSON, PURCHASE_TABLES_SQL, TS, order_spend, purchases, snapshot
 from lapse.sources.tables import Tables
 
 FEATURE_VIEW = "customer_features"
@@ -23,43 +21,46 @@ MODEL_FEATURES = ("order_count", "total_spend", "avg_spend", "tenure",
 LABEL = "is_churned"
 
 
-def review_scores(t: Tables) -> DataFrame:
-    """Per person: mean non-null review score over distinct review rows of all purchases.
-
-    Reviews are pre-summed per order (sum and count of scores), so the join to
-    purchases carries one row per order and the per-person mean is exact.
-    """
-    per_order = (t.reviews.distinct().groupBy("order_id")
-                 .agg(F.sum("review_score").alias("s"), F.count("review_score").alias("c")))
-    per_person = (purchases(t, exact=True).select(PERSON, "order_id")
-                  .join(per_order, "order_id").groupBy(PERSON)
-                  .agg(F.sum("s").alias("s"), F.sum("c").alias("c")))
-    return per_person.select(
-        PERSON, F.when(F.col("c") > 0, F.col("s") / F.col("c")).alias("avg_review_score"))
+def review_sums(t: Tables) -> DataFrame:
+    """Per order: sum and count of non-null scores over its distinct review rows."""
+    return (t.reviews.distinct().groupBy("order_id")
+            .agg(F.sum("review_score").alias("s"), F.count("review_score").alias("c")))
 
 
 def customer_features(t: Tables, days: int = 180) -> DataFrame:
     """One row per person with a purchase that has items.
 
-    ``order_count`` counts distinct orders; ``avg_spend`` is per order; ``tenure`` and
-    ``recency`` are whole 24-hour days; ``is_churned`` compares timestamps directly
-    (never derived from ``recency``, which is floored).
+    ``order_count`` counts distinct orders with items; ``avg_spend`` is per order;
+    ``tenure`` and ``recency`` are whole 24-hour days over purchases with items;
+    ``is_churned`` compares timestamps directly (never derived from ``recency``, which
+    is floored). ``avg_review_score`` averages review rows of all purchases, items or
+    not, and is null without reviews.
+
+    One pass: purchase rows are shuffled once by ``order_id`` and meet both per-order
+    spend and per-order review sums, which are already partitioned by ``order_id``.
     """
     snap = snapshot(t)
-    per_order = (purchases_with_items(t).groupBy(PERSON, "order_id")
-                 .agg(F.min(TS).alias("first"), F.max(TS).alias("last"),
-                      F.sum("spend").alias("spend")))
+    base = purchases(t, exact=True).select(PERSON, "order_id", TS)
+    rows = (base.join(order_spend(t), "order_id", "left")
+            .join(review_sums(t), "order_id", "left")
+            .withColumn("has_items", F.col("lines").isNotNull()))
+    item_ts = F.when(F.col("has_items"), F.col(TS))
+    per_order = rows.groupBy(PERSON, "order_id").agg(
+        F.max(F.col("has_items").cast("int")).alias("has_items"),
+        F.min(item_ts).alias("first"), F.max(item_ts).alias("last"),
+        F.sum(F.when(F.col("has_items"), F.col("spend"))).alias("spend"),
+        F.sum("s").alias("s"), F.sum("c").alias("c"))
     per_person = per_order.groupBy(PERSON).agg(
-        F.count(F.lit(1)).alias("order_count"),
+        F.sum("has_items").alias("order_count"),
         F.sum("spend").cast("decimal(21,2)").alias("total_spend"),
-        F.min("first").alias("first"), F.max("last").alias("last"))
-    features = per_person.join(review_scores(t), PERSON, "left")
-    return features.select(
-        PERSON, "order_count", "total_spend",
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.sum("s").alias("s"), F.sum("c").alias("c"))
+    return per_person.where(F.col("order_count") > 0).select(
+        PERSON, F.col("order_count").cast("long").alias("order_count"), "total_spend",
         (F.col("total_spend").cast("double") / F.col("order_count")).alias("avg_spend"),
         whole_days("first", "last").alias("tenure"),
         whole_days("last", snap).alias("recency"),
-        "avg_review_score",
+        F.when(F.col("c") > 0, F.col("s") / F.col("c")).alias("avg_review_score"),
         (F.col("last") < cutoff(snap, days)).cast("int").alias(LABEL))
 
 
