@@ -214,10 +214,10 @@ def train_churn_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and persist the forest, then score everyone from the saved model."""
+    """Fit and persist the forest, then score everyone from the saved model."""
     models = work_folder(spark, "models")
-    rows = model_input(spark, folder)
-    model.train_churn_models(rows, models)
+    _, _, train, weights, stats = _fitted(spark, folder)
+    model.save_models(models, model.fit_forest(train, weights), stats)
     predictions = model.score_customers(model_input(spark, folder), models)
     return model.write_predictions(predictions, work_folder(spark, "predictions"))
 

@@ -110,6 +110,16 @@ def _assemble(df: DataFrame, columns) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(df)
 
 
+def _training_rows(df: DataFrame) -> DataFrame:
+    """Training rows spread over every core and cached for the fit's many passes.
+
+    Adaptive execution sizes partitions for shuffles, not for iterative fitting, and can
+    fold a modest training set into one partition; one repartition to the default
+    parallelism keeps every core busy across all passes.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism).persist()
+
+
 def churn_probability(model, df: DataFrame) -> DataFrame:
     """Score ``df`` (with a ``features`` vector); ``probability`` becomes P(churn)."""
     return (model.transform(df)
@@ -131,13 +141,16 @@ def fit_logistic(train_z: DataFrame, weights: DataFrame, max_iter: int = 1000
     same optimum comes from ``reg = 1 / sum(weight)``. Features are already z-scored,
     hence no internal standardization; the intercept is not penalised.
     """
-    data = _assemble(with_weights(train_z, weights), Z_FEATURES)
+    data = _training_rows(_assemble(with_weights(train_z, weights), Z_FEATURES))
     total_weight = data.agg(F.sum("weight")).first()[0]
     lr = LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol="weight",
                             maxIter=max_iter, regParam=1.0 / total_weight,
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             tol=1e-9)
-    return lr.fit(data)
+    try:
+        return lr.fit(data)
+    finally:
+        data.unpersist()
 
 
 def fit_forest(train: DataFrame, weights: DataFrame, trees: int = 100, seed: int = SEED,
@@ -149,13 +162,16 @@ def fit_forest(train: DataFrame, weights: DataFrame, trees: int = 100, seed: int
     (instead of shipping the growing trees to every task each pass), which halves the
     fitting time of deep forests without changing them.
     """
-    data = _assemble(with_weights(train, weights), MODEL_FEATURES)
+    data = _training_rows(_assemble(with_weights(train, weights), MODEL_FEATURES))
     rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",
                                 numTrees=trees, seed=seed, featureSubsetStrategy="2",
                                 maxDepth=max_depth, maxBins=max_bins,
                                 minInstancesPerNode=1, bootstrap=True, cacheNodeIds=True,
                                 maxMemoryInMB=512)
-    return rf.fit(data)
+    try:
+        return rf.fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict_logistic(model: LogisticRegressionModel, rows_z: DataFrame) -> DataFrame:
