@@ -147,7 +147,7 @@ def model_input(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
-    return model.stratified_split(model_input(spark, folder))
+    return model.stratified_split(model_input(spark, folder).persist())
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:

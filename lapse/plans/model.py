@@ -302,8 +302,14 @@ def write_predictions(predictions: DataFrame, path: str) -> DataFrame:
     return predictions.sparkSession.read.parquet(path)
 
 
-def top_at_risk(predictions: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` highest risks, scores rounded half up to 3 places, ties by person id."""
+def top_at_risk(predictions: DataFrame, k: int = 100, sort_raw: bool = False) -> DataFrame:
+    """The ``k`` highest risks, scores rounded half up to 3 places, ties by person id.
+
+    Rows are ranked by the rounded score, so people whose scores round alike are
+    ordered by id; ``sort_raw=True`` ranks by the unrounded score instead.
+    """
     rounded = F.round(F.col("churn_risk_score").cast("decimal(18,15)"), 3).cast("double")
-    return (predictions.select(PERSON, rounded.alias("churn_risk_score"), "scored_at")
-            .orderBy(F.desc("churn_risk_score"), PERSON).limit(k))
+    key = F.col("churn_risk_score") if sort_raw else rounded
+    top = predictions.orderBy(key.desc(), F.col(PERSON).asc()).limit(k)
+    return top.select(PERSON, rounded.alias("churn_risk_score"), "scored_at").orderBy(
+        F.desc("churn_risk_score"), PERSON)

@@ -150,3 +150,5 @@ def test_scores_and_top_at_risk(spark, rows, tmp_path):
     top = [(r.customer_unique_id, r.churn_risk_score)
            for r in model.top_at_risk(preds, k=2).collect()]
     assert top == [("a", 0.9), ("b", 0.9)]
+    raw = [r.customer_unique_id for r in model.top_at_risk(preds, k=1, sort_raw=True).collect()]
+    assert raw == ["b"]
