@@ -1,11 +1,12 @@
 """Column expressions shared by the analyses."""
 
 from lapse.functions.columns import (
-    cohort_label, cohort_label_padded, cutoff, line_amount, month_start, months_apart,
-    ratio_half_up, whole_days, whole_seconds,
+    cohort_label, cohort_label_padded, cutoff, elapsed_seconds, line_amount, month_start,
+    months_apart, ratio_half_up, whole_days, whole_seconds,
 )
 
 __all__ = [
-    "cohort_label", "cohort_label_padded", "cutoff", "line_amount", "month_start",
+    "cohort_label", "cohort_label_padded", "cutoff", "elapsed_seconds", "line_amount",
+    "month_start",
     "months_apart", "ratio_half_up", "whole_days", "whole_seconds",
 ]

@@ -62,14 +62,31 @@ def cutoff(snapshot: Column, days) -> Column:
     return snapshot - F.make_dt_interval(F.lit(days) if isinstance(days, int) else days)
 
 
+def _second_of_day(ts: Column) -> Column:
+    return (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("decimal(12,6)") + F.extract(
+        F.lit("SECOND"), ts)
+
+
+def elapsed_seconds(start, end) -> Column:
+    """Exact seconds (with fraction) between two zone-less timestamps.
+
+    Built from the calendar-day difference and the time of day, so the session time
+    zone never enters: a zoned difference would gain or lose an hour across a
+    daylight-saving change.
+    """
+    a, b = _col(start), _col(end)
+    days = F.datediff(F.to_date(b), F.to_date(a)).cast("decimal(20,6)")
+    return days * F.lit(86400) + _second_of_day(b) - _second_of_day(a)
+
+
 def whole_days(start, end) -> Column:
     """Whole 24-hour periods elapsed from ``start`` to ``end`` (not calendar dates)."""
-    return F.timestamp_diff("DAY", _col(start), _col(end))
+    return F.floor(elapsed_seconds(start, end) / F.lit(86400)).cast("long")
 
 
 def whole_seconds(start, end) -> Column:
-    """Seconds elapsed from ``start`` to ``end``."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Whole seconds elapsed from ``start`` to ``end``."""
+    return F.floor(elapsed_seconds(start, end)).cast("long")
 
 
 def line_amount(price="price", freight="freight_value") -> Column:
