@@ -43,3 +43,11 @@ def test_layouts(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "SortMergeJoin" in joined and "Exchange" not in joined
+
+
+def test_command_line_lists_and_runs_jobs(spark, tmp_path):
+    from lapse.__main__ import available, main
+    assert {"churn_by_state", "load_dataset", "rfm_segments"} <= set(available())
+    out = str(tmp_path / "out")
+    assert main(["churn_rate_overall", data_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["total_customers", "churned", "churn_rate"]
