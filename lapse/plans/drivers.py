@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapse.functions.columns import whole_days
+from lapse.functions.columns import cutoff, whole_days
 from lapse.plans.churn import CHURN_DAYS, churn_labels, rate_columns
 from lapse.plans.features import CUSTOMER_FEATURES_SQL, customer_features
-from lapse.plans.purchases import PERSON, PURCHASE_TABLES_SQL, TS, rate_sql
+from lapse.plans.purchases import (
+    PERSON, PURCHASE_TABLES_SQL, TS, purchases, rate_sql, snapshot,
+)
 from lapse.sources.tables import Tables
 
 DELIVERED = "delivered"
@@ -66,12 +68,12 @@ def seller_retention(t: Tables, days: int = CHURN_DAYS) -> DataFrame:
     """
     sold = t.items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id") \
         .distinct()
-    orders = t.orders.where(F.col("order_status") == F.lit(DELIVERED)).select(
-        "order_id", "customer_id")
-    customers = t.customers.where(F.col(PERSON).isNotNull()).select("customer_id", PERSON)
-    pairs = (orders.join(customers, "customer_id").join(sold, "order_id")
-             .select("seller_id", PERSON).distinct())
-    labels = churn_labels(t, days=days).select(PERSON, "is_churned")
+    bought = purchases(t, exact=False)
+    snap = snapshot(t)
+    labels = (bought.groupBy(PERSON).agg(F.max(TS).alias("last"))
+              .select(PERSON, (F.col("last") < cutoff(snap, days)).cast("int")
+                      .alias("is_churned")))
+    pairs = bought.join(sold, "order_id").select("seller_id", PERSON).distinct()
     return rate_columns(pairs.join(labels, PERSON), ["seller_id"]).orderBy(
         F.desc("total_customers"), "seller_id")
 
