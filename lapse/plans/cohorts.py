@@ -50,15 +50,16 @@ def cohort_retention(t: Tables) -> DataFrame:
             .orderBy("cohort_date", "months_since"))
 
 
-def retention_matrix(retention: DataFrame) -> DataFrame:
+def retention_matrix(retention: DataFrame, max_months: int | None = None) -> DataFrame:
     """Cohort-by-offset matrix from ``cohort_retention`` rows, without month 0.
 
     One row per cohort (also cohorts nobody returned to) with ``retained``, an array of
     length K (the largest offset overall) whose element i holds the share retained at
     offset i, or null where the cohort has no row. Each cohort's entries are bounded by
-    the number of months in the data.
+    the number of months in the data. ``max_months`` fixes K instead.
     """
-    k = retention.select(F.coalesce(F.max("months_since"), F.lit(0))).scalar()
+    k = (F.lit(max_months) if max_months is not None
+         else retention.select(F.coalesce(F.max("months_since"), F.lit(0))).scalar())
     per_cohort = retention.groupBy("cohort_date").agg(
         F.map_from_entries(F.collect_list(
             F.when(F.col("months_since") > 0,

@@ -119,6 +119,9 @@ def test_retention_matrix_shapes(t):
     matrix = {r.cohort_date.month: r.retained for r in cohorts.retention_matrix(retention).collect()}
     assert len(matrix[1]) == 8 and matrix[1][0] == 33.33 and matrix[1][1] is None
     assert matrix[2] == [None] * 8 and matrix[4] == [None] * 8
+    short = {r.cohort_date.month: r.retained
+             for r in cohorts.retention_matrix(retention, max_months=2).collect()}
+    assert short[1] == [33.33, None] and short[2] == [None, None]
     wide = cohorts.retention_wide(retention).collect()
     assert [r.cohort_date.month for r in wide] == [1, 2, 4]
     assert wide[0].m1 == 33.33 and wide[0].m7 == 33.33 and wide[1].m1 is None
