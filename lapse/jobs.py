@@ -192,19 +192,19 @@ def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_forest(spark: SparkSession, folder: str) -> DataFrame:
-    _, z_rows, train, weights, _ = _fitted(spark, folder)
-    forest = model.fit_forest(train, weights)
-    return model.predict_forest(forest, z_rows.where("split = 'test'"))
+    _, z_rows, train, weights, stats = _fitted(spark, folder)
+    forest = model.fit_forest(train, weights, stats=stats)
+    return model.predict_forest(forest, z_rows.where("split = 'test'"), stats)
 
 
 def forest_importances(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, train, weights, _ = _fitted(spark, folder)
-    return model.forest_importances(model.fit_forest(train, weights))
+    _, _, train, weights, stats = _fitted(spark, folder)
+    return model.forest_importances(model.fit_forest(train, weights, stats=stats))
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     rows, _, train, weights, stats = _fitted(spark, folder)
-    forest = model.fit_forest(train, weights)
+    forest = model.fit_forest(train, weights, stats=stats)
     return model.model_roundtrip(rows, forest, stats, work_folder(spark, "models"))
 
 
@@ -217,7 +217,7 @@ def score_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and persist the forest, then score everyone from the saved model."""
     models = work_folder(spark, "models")
     _, _, train, weights, stats = _fitted(spark, folder)
-    model.save_models(models, model.fit_forest(train, weights), stats)
+    model.save_models(models, model.fit_forest(train, weights, stats=stats), stats)
     predictions = model.score_customers(model_input(spark, folder), models)
     return model.write_predictions(predictions, work_folder(spark, "predictions"))
 

@@ -106,8 +106,29 @@ def with_weights(train: DataFrame, weights: DataFrame) -> DataFrame:
     return train.join(F.broadcast(weights.select(LABEL, "weight")), LABEL)
 
 
-def _assemble(df: DataFrame, columns) -> DataFrame:
-    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(df)
+def _assemble(df: DataFrame, columns, fills: dict | None = None) -> DataFrame:
+    """Add the ``features`` vector; null inputs take their value from ``fills``.
+
+    Spend features are null for people whose item lines carry no amounts, and MLlib
+    rejects null vector entries, so every model fills them the same way when fitting
+    and when scoring.
+    """
+    if fills:
+        df = df.select("*", *[F.coalesce(F.col(c), fills[c]).alias(f"_in_{c}") for c in columns])
+        columns = [f"_in_{c}" for c in columns]
+    out = VectorAssembler(inputCols=list(columns), outputCol="features").transform(df)
+    return out.drop(*[c for c in columns if c.startswith("_in_")])
+
+
+def z_fills() -> dict:
+    """A missing z-score is the training mean, 0."""
+    return {z: F.lit(0.0) for z in Z_FEATURES}
+
+
+def mean_fills(stats: DataFrame) -> dict:
+    """Missing raw features take the training means recorded with the scaler."""
+    return {f: F.coalesce(stats.select(f"mean_{f}").scalar(), F.lit(0.0))
+            for f in MODEL_FEATURES}
 
 
 def _training_rows(df: DataFrame) -> DataFrame:
@@ -141,7 +162,7 @@ def fit_logistic(train_z: DataFrame, weights: DataFrame, max_iter: int = 1000
     same optimum comes from ``reg = 1 / sum(weight)``. Features are already z-scored,
     hence no internal standardization; the intercept is not penalised.
     """
-    data = _training_rows(_assemble(with_weights(train_z, weights), Z_FEATURES))
+    data = _training_rows(_assemble(with_weights(train_z, weights), Z_FEATURES, z_fills()))
     total_weight = data.agg(F.sum("weight")).first()[0]
     lr = LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol="weight",
                             maxIter=max_iter, regParam=1.0 / total_weight,
@@ -154,7 +175,8 @@ def fit_logistic(train_z: DataFrame, weights: DataFrame, max_iter: int = 1000
 
 
 def fit_forest(train: DataFrame, weights: DataFrame, trees: int = 100, seed: int = SEED,
-               max_depth: int = 12, max_bins: int = 128) -> RandomForestClassificationModel:
+               max_depth: int = 12, max_bins: int = 128, stats: DataFrame | None = None
+               ) -> RandomForestClassificationModel:
     """Class-weighted random forest on raw features, two features tried per split.
 
     MLlib bins continuous features and caps depth at 30, so trees are grown deep but
@@ -162,7 +184,9 @@ def fit_forest(train: DataFrame, weights: DataFrame, trees: int = 100, seed: int
     (instead of shipping the growing trees to every task each pass), which halves the
     fitting time of deep forests without changing them.
     """
-    data = _training_rows(_assemble(with_weights(train, weights), MODEL_FEATURES))
+    stats = stats if stats is not None else scaler_stats(train)
+    data = _training_rows(_assemble(with_weights(train, weights), MODEL_FEATURES,
+                                    mean_fills(stats)))
     rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",
                                 numTrees=trees, seed=seed, featureSubsetStrategy="2",
                                 maxDepth=max_depth, maxBins=max_bins,
@@ -175,12 +199,14 @@ def fit_forest(train: DataFrame, weights: DataFrame, trees: int = 100, seed: int
 
 
 def predict_logistic(model: LogisticRegressionModel, rows_z: DataFrame) -> DataFrame:
-    scored = churn_probability(model, _assemble(rows_z, Z_FEATURES))
+    scored = churn_probability(model, _assemble(rows_z, Z_FEATURES, z_fills()))
     return hard_labels(scored.select(PERSON, LABEL, "probability"))
 
 
-def predict_forest(model: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
-    scored = churn_probability(model, _assemble(rows, MODEL_FEATURES))
+def predict_forest(model: RandomForestClassificationModel, rows: DataFrame,
+                   stats: DataFrame) -> DataFrame:
+    """Churn probability and label per row; ``stats`` are the training scaler statistics."""
+    scored = churn_probability(model, _assemble(rows, MODEL_FEATURES, mean_fills(stats)))
     return hard_labels(scored.select(PERSON, LABEL, "probability"))
 
 
@@ -230,7 +256,7 @@ def model_roundtrip(rows: DataFrame, forest: RandomForestClassificationModel,
         raise RuntimeError(f"scaler read back from {path} differs from the one written")
     loaded.setProbabilityCol("p_loaded").setRawPredictionCol("raw_loaded") \
           .setPredictionCol("pred_loaded")
-    data = _assemble(rows, MODEL_FEATURES)
+    data = _assemble(rows, MODEL_FEATURES, mean_fills(scaler))
     saved = forest.transform(data).withColumn(
         "probability_saved", vector_to_array("probability")[1]).drop(
         "probability", "rawPrediction", "prediction")
@@ -276,10 +302,10 @@ def train_churn_models(rows: DataFrame, model_path: str, trees: int = 100,
     test_z = z_rows.where(F.col("split") == "test")
     weights = class_weights(train_z)
     logistic = fit_logistic(train_z, weights)
-    forest = fit_forest(train_z, weights, trees=trees, max_depth=max_depth)
+    forest = fit_forest(train_z, weights, trees=trees, max_depth=max_depth, stats=stats)
     save_models(model_path, forest, stats)
     summary = evaluate("logistic_regression", predict_logistic(logistic, test_z)).unionByName(
-        evaluate("random_forest", predict_forest(forest, test_z)))
+        evaluate("random_forest", predict_forest(forest, test_z, stats)))
     coefficients, importances = logistic_coefficients(logistic), forest_importances(forest)
     coefficients.write.mode("overwrite").parquet(f"{model_path}/report/coefficients")
     importances.write.mode("overwrite").parquet(f"{model_path}/report/importances")
@@ -289,9 +315,10 @@ def train_churn_models(rows: DataFrame, model_path: str, trees: int = 100,
 def score_customers(rows: DataFrame, model_path: str, scored_at=None) -> DataFrame:
     """Churn risk of every row from the persisted forest, with one run timestamp."""
     forest = load_forest(model_path)
+    stats = load_scaler(rows.sparkSession, model_path)
     at = F.lit(scored_at).cast("timestamp_ntz") if scored_at is not None \
         else F.localtimestamp()
-    scored = predict_forest(forest, rows)
+    scored = predict_forest(forest, rows, stats)
     return scored.select(PERSON, F.col("probability").alias("churn_risk_score"),
                          at.alias("scored_at"))
 

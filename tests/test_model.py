@@ -87,14 +87,14 @@ def test_forest_learns_planted_signal_and_round_trips(spark, tmp_path):
                                "total_spend double, avg_spend double, tenure long, "
                                "avg_review_score double, has_review int, is_churned int")
     weights = model.class_weights(df)
-    forest = model.fit_forest(df, weights, trees=20, max_depth=6)
-    scored = model.predict_forest(forest, df)
+    stats = model.scaler_stats(df)
+    forest = model.fit_forest(df, weights, trees=20, max_depth=6, stats=stats)
+    scored = model.predict_forest(forest, df, stats)
     assert scored.where("probability < 0 OR probability > 1").count() == 0
     assert metrics.roc_auc(scored).first().roc_auc > 0.95
     imp = model.forest_importances(forest).collect()
     assert sum(r.importance for r in imp) == pytest.approx(1.0, abs=1e-9)
     assert max(imp, key=lambda r: r.importance).feature == "tenure"
-    stats = model.scaler_stats(df)
     both = model.model_roundtrip(df, forest, stats, str(tmp_path / "models"))
     assert both.where("probability_saved <> probability_loaded").count() == 0
     assert both.count() == 400
@@ -152,3 +152,16 @@ def test_scores_and_top_at_risk(spark, rows, tmp_path):
     assert top == [("a", 0.9), ("b", 0.9)]
     raw = [r.customer_unique_id for r in model.top_at_risk(preds, k=1, sort_raw=True).collect()]
     assert raw == ["b"]
+
+
+def test_null_spend_features_are_filled_consistently(spark, tmp_path):
+    t = Tables.read(spark, data_dir("odd"))
+    rows = features.model_input(features.customer_features(t)).persist()
+    assert rows.where("total_spend IS NULL").count() > 0
+    path = str(tmp_path / "models")
+    run = model.train_churn_models(rows, path, trees=10, max_depth=5)
+    assert {r.model for r in run.summary.collect()} == {"logistic_regression", "random_forest"}
+    scores = model.score_customers(rows, path, scored_at="2023-08-30 00:00:00")
+    assert scores.count() == rows.count()
+    assert scores.where("churn_risk_score IS NULL OR churn_risk_score < 0 "
+                        "OR churn_risk_score > 1").count() == 0
