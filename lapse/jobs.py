@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapse.operators import checks
+from lapse.operators.ranking import materialize
 from lapse.plans import approx, churn, cohorts, drivers, features, model, profile, rfm, value
 from lapse.session import work_folder
 from lapse.sources import ingest, keys, layout, loader, sql
@@ -147,7 +148,7 @@ def model_input(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
-    return model.stratified_split(model_input(spark, folder).persist())
+    return model.stratified_split(materialize(model_input(spark, folder), "model-rows"))
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +156,7 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split_rows(spark: SparkSession, folder: str):
-    rows = model_input(spark, folder).persist()
+    rows = materialize(model_input(spark, folder), "model-rows")
     split = model.stratified_split(rows)
     return rows, split
 
@@ -175,7 +176,7 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 def _fitted(spark: SparkSession, folder: str):
     rows, split = _split_rows(spark, folder)
     z_rows, stats = model.standardize(rows, split)
-    z_rows = z_rows.persist()
+    z_rows = materialize(z_rows, "model-scaled")
     train = z_rows.where("split = 'train'")
     return rows, z_rows, train, model.class_weights(train), stats
 

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapse.operators.ranking import positions_within
+from lapse.operators.ranking import materialize, positions_within
 from lapse.plans.features import LABEL, MODEL_FEATURES
 from lapse.plans.metrics import confusion_matrix, roc_auc
 
@@ -292,12 +292,13 @@ def train_churn_models(rows: DataFrame, model_path: str, trees: int = 100,
                        max_depth: int = 12) -> TrainingRun:
     """Split, fit the logistic and forest models, evaluate both, persist the forest.
 
-    ``rows`` are model-input rows; they are persisted once and shared by both fits.
+    ``rows`` are model-input rows; they are written once to the checkpoint folder and
+    shared by both fits (no cache is left behind in a long-running session).
     """
-    rows = rows.persist()
+    rows = materialize(rows, "model-rows")
     split = stratified_split(rows)
     z_rows, stats = standardize(rows, split)
-    z_rows = z_rows.persist()
+    z_rows = materialize(z_rows, "model-scaled")
     train_z = z_rows.where(F.col("split") == "train")
     test_z = z_rows.where(F.col("split") == "test")
     weights = class_weights(train_z)
