@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapse.llm import decontamination
+from lapse.llm import decontamination, simhash
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -15,3 +15,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in passages of benchmark items."""
     return decontamination.contamination_report(decontamination.find_contamination(
         _read(spark, folder, "documents"), _read(spark, folder, "benchmark")))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of each document and the group of near copies it is in."""
+    return simhash.near_duplicate_groups(_read(spark, folder, "documents"))
