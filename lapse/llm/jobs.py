@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapse.llm import decontamination, simhash
+from lapse.llm import decontamination, quality, simhash
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -20,3 +20,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of each document and the group of near copies it is in."""
     return simhash.near_duplicate_groups(_read(spark, folder, "documents"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules measure in each document, and whether it is kept."""
+    ledger = quality.rule_ledger(_read(spark, folder, "documents"))
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~quality.passes("base")).alias("base_failed"), quality.passes("v1").alias("kept"),
+        "failed_rules")
