@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapse.llm import decontamination, quality, simhash
+from lapse.llm import bpe, decontamination, quality, simhash
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -29,3 +29,9 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality.passes("base")).alias("base_failed"), quality.passes("v1").alias("kept"),
         "failed_rules")
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of each document, and digests of its token ids and decoded text."""
+    encoded = bpe.with_tokens(_read(spark, folder, "documents"), keep_ids=False)
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
