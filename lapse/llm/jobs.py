@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapse.llm import bpe, decontamination, quality, simhash
+from lapse.llm import bpe, decontamination, language, quality, simhash
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -35,3 +36,13 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of each document, and digests of its token ids and decoded text."""
     encoded = bpe.with_tokens(_read(spark, folder, "documents"), keep_ids=False)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones."""
+    docs = _read(spark, folder, "documents")
+    model = language.fit_languages(docs.where(~language.held_out("doc_id")), "doc_id")
+    return language.with_language(docs, model).select(
+        "doc_id", language.held_out("doc_id").alias("held_out"),
+        F.col("language").alias("lang_pred"), F.col("language_share").alias("score"),
+        F.size("language_spans").alias("n_spans"))
