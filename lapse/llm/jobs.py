@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.llm import bpe, decontamination, language, quality, simhash
+from lapse.llm import bpe, decontamination, language, personal_data, quality, simhash
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -46,3 +46,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", language.held_out("doc_id").alias("held_out"),
         F.col("language").alias("lang_pred"), F.col("language_share").alias("score"),
         F.size("language_spans").alias("n_spans"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in each document."""
+    found = personal_data.find_personal_data(_read(spark, folder, "documents"))
+    base = personal_data.of_kinds(*personal_data.BASE_KINDS)
+    counts = [F.size(personal_data.of_kinds(kind)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.BASE_KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(personal_data.span_list(base), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("personal_data")).alias("spans"))
