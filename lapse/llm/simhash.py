@@ -4,11 +4,11 @@ Fingerprints that differ in at most four bits are linked. Candidates come from t
 code: a fingerprint is cut into three segments, and among four flipped bits either
 
 * one segment has no flip and another at most two, or
-* no segment has more than two.
+* two segments have one flip each, so a half of each is intact, and the third at most two.
 
-So the keys are each segment paired with the nearby codewords of each other segment, and
-the pairs of nearby codewords of the first two segments. Fingerprints that share a key are
-compared, and each connected group in a bucket is reported as a star.
+So the keys join each nearby codeword of a segment with another whole segment, or with a
+half of both others. Fingerprints that share a key are compared, and each connected group
+in a bucket is reported as a star.
 """
 
 from __future__ import annotations
@@ -20,12 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.llm.components import connected_components
-from lapse.llm.golay import BITS, KEYS, nearby_codewords
+from lapse.llm.golay import BITS, nearby_codewords
 from lapse.session import checkpoint_dir
 
 #: The largest distance that the keys above are complete for.
 MAX_BITS = 4
 
+#: Lowest bit and width of each segment, and the width of its lower half.
+_SEGMENTS = ((0, 22), (22, 21), (43, 21))
+_HALF = 11
+
 _SHINGLES_AT_ONCE = 20_000
 
 
@@ -61,16 +65,24 @@ def with_fingerprint(docs: DataFrame, text: str = "text", shingle: int = 4,
     return docs.withColumn("fingerprint", fingerprint(F.col(text).cast("binary")))
 
 
-def fingerprint_keys(fingerprints: np.ndarray) -> list[np.ndarray]:
-    """The distinct keys of each fingerprint."""
+def fingerprint_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all fingerprints in a row, and where those of each begin."""
     bits = fingerprints.view(np.uint64)
-    segments = [((bits >> np.uint64(i * BITS)) & np.uint64((1 << BITS) - 1)).astype(np.int64)
-                for i in range(3)]
-    near = [nearby_codewords(segment).astype(np.int64) for segment in segments]
-    kinds = [(segments[i][:, None] << 12) | near[j] for i in range(3) for j in range(3) if i != j]
-    kinds.append(((near[0][:, :, None] << 12) | near[1][:, None, :]).reshape(-1, KEYS * KEYS))
-    return [np.unique(row) for row in np.concatenate(
-        [keys | (kind << 35) for kind, keys in enumerate(kinds)], axis=1)]
+    segments = [((bits >> np.uint64(shift)) & np.uint64((1 << width) - 1)).astype(np.int64)
+                for shift, width in _SEGMENTS]
+    halves = [(segment & (1 << _HALF) - 1, segment >> _HALF) for segment in segments]
+    kinds = []
+    for i, segment in enumerate(segments):
+        near = nearby_codewords(segment).astype(np.int64) << BITS
+        j, k = (i + 1) % 3, (i + 2) % 3
+        intact = [segments[j], segments[k]] + [
+            a << (_HALF + 1) | b for a in halves[j] for b in halves[k]]
+        kinds += [near | other[:, None] for other in intact]
+    keys = np.sort(np.concatenate(
+        [keys | (kind << (BITS + 12)) for kind, keys in enumerate(kinds)], axis=1), axis=1)
+    new = np.ones(keys.shape, dtype=bool)
+    new[:, 1:] = keys[:, 1:] != keys[:, :-1]
+    return keys[new], np.concatenate(([0], np.cumsum(new.sum(axis=1))))
 
 
 def link_stars(group: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
@@ -97,8 +109,8 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS,
 
     @F.arrow_udf("array<long>")
     def keys(values: pa.Array) -> pa.Array:
-        found = fingerprint_keys(values.to_numpy(zero_copy_only=False))
-        return pa.array(found, pa.list_(pa.int64()))
+        found, begins = fingerprint_keys(values.to_numpy(zero_copy_only=False))
+        return pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(found))
 
     @F.arrow_udf("array<struct<a:long,b:long>>")
     def stars(groups: pa.Array) -> pa.Array:
@@ -106,7 +118,10 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS,
             group.values.to_numpy(zero_copy_only=False), max_bits)] for group in groups]
         return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    keyed = fingerprints.select("fingerprint", F.explode(keys("fingerprint")).alias("key"))
+    # A fixed number of partitions: a few megabytes of fingerprints have many keys.
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = fingerprints.repartition(partitions, "fingerprint").select(
+        "fingerprint", F.explode(keys("fingerprint")).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / block).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), parts).cast("int")
@@ -128,8 +143,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     like any other. Rows with a null id keep a row of their own and take part in linking;
     their component_id is null only if every id in the component is.
     """
-    folder = checkpoint_dir(docs.sparkSession)
-    assert folder  # checkpoints below need it
+    checkpoint_dir(docs.sparkSession)
     marked = with_fingerprint(docs.select(doc_id, text), text, shingle).select(
         doc_id, "fingerprint").checkpoint()
     lowest = marked.groupBy("fingerprint").agg(F.min(doc_id).alias("lowest"))
