@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.llm import bpe, decontamination, language, personal_data, quality, simhash
+from lapse.llm import (bpe, decontamination, language, licenses, personal_data, quality,
+                       simhash)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -57,3 +58,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(personal_data.span_list(base), 256).alias("base_sha256"),
         personal_data.span_list(F.col("personal_data")).alias("spans"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and license sentences in each document."""
+    return licenses.license_report(_read(spark, folder, "documents"))
