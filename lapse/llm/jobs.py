@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.llm import (bpe, decontamination, language, licenses, personal_data, quality,
-                       simhash)
+from lapse.llm import (bpe, decontamination, language, licenses, line_dedup, personal_data,
+                       quality, simhash)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -63,3 +63,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and license sentences in each document."""
     return licenses.license_report(_read(spark, folder, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without lines that repeat an earlier one."""
+    return line_dedup.drop_repeated_lines(_read(spark, folder, "documents")).select(
+        "doc_id", "text", "n_lines", "n_removed")
