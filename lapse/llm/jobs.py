@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.llm import (bpe, decontamination, language, licenses, line_dedup, personal_data,
-                       quality, simhash)
+from lapse.llm import (bpe, decontamination, language, licenses, line_dedup, passages,
+                       personal_data, quality, simhash)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -69,3 +69,8 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without lines that repeat an earlier one."""
     return line_dedup.drop_repeated_lines(_read(spark, folder, "documents")).select(
         "doc_id", "text", "n_lines", "n_removed")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with an earlier one."""
+    return passages.repeated_passages(_read(spark, folder, "documents"))
