@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.llm import (bpe, decontamination, language, licenses, line_dedup, passages,
-                       personal_data, quality, simhash)
+from lapse.llm import (bpe, decontamination, language, licenses, line_dedup, main_text,
+                       passages, personal_data, quality, simhash)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -74,3 +74,10 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share with an earlier one."""
     return passages.repeated_passages(_read(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of each web page."""
+    pages = _read(spark, folder, "pages")
+    return main_text.with_main_text(pages, main_text.fit_trees(pages, "page_id")).select(
+        "page_id", "url", F.col("main_text").alias("text"), "n_chars")
