@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapse.llm.keys import sent_if_small
 from lapse.session import checkpoint_dir
 
 #: Shorter lines always stay: one character makes them another statement.
@@ -26,9 +27,6 @@ MIN_CHARACTERS = 20
 _STRETCH = 32
 _HALF_STEP = 16
 
-#: Up to this many keys (8 bytes each) are sent to all workers; more are joined by shuffle.
-_SENT_KEYS = 2_000_000
-
 _AT = ("doc", "text_hash", "line")
 
 
@@ -88,9 +86,7 @@ def near_repeats(lines: DataFrame, halves: DataFrame) -> DataFrame:
 
     `halves` has the hashes (half) and line hashes (id) of all lines.
     """
-    keys = _shared(halves, "half").checkpoint()
-    if keys.count() <= _SENT_KEYS:
-        keys = F.broadcast(keys)
+    keys = sent_if_small(_shared(halves, "half"))
     candidates = lines.select("at", "content", F.explode(_halves()).alias("half")).join(
         keys, "half", "left_semi").groupBy("content").agg(F.min("at").alias("at")).checkpoint()
 

@@ -18,15 +18,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapse.llm.keys import sent_if_small
 from lapse.llm.words import characters_before, folded_word_spans, folded_words
 from lapse.session import checkpoint_dir
 
 MIN_WORDS = 50
 PREFIX = 32
 
-#: Up to this many document ids are sent to all workers; more are joined by shuffle.
-_SENT_IDS = 2_000_000
-
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -124,9 +122,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         F.collect_set(F.struct("at.word", F.col("first.word").alias("first_word")))
         .alias("starts")).checkpoint()
 
-    involved = pairs.select("doc_id").union(pairs.select("first_doc_id")).distinct().checkpoint()
-    if involved.count() <= _SENT_IDS:
-        involved = F.broadcast(involved)
+    involved = sent_if_small(pairs.select("doc_id").union(pairs.select("first_doc_id")).distinct())
     texts = texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     @F.arrow_udf("array<struct<start_word:int,first_start_word:int,n_words:int,start:int,end:int>>")
