@@ -87,7 +87,8 @@ def fingerprint_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def link_stars(group: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """For each fingerprint linked in this group: itself and the first of its component."""
-    near = np.bitwise_count(group[:, None] ^ group[None, :]) <= max_bits
+    bits = group.view(np.uint64)  # of signed numbers, the bits of the absolute value count
+    near = np.bitwise_count(bits[:, None] ^ bits[None, :]) <= max_bits
     label, before = np.arange(len(group)), None
     while before is None or (label != before).any():
         before = label
