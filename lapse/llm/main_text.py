@@ -22,11 +22,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapse.llm.html_tree import MARKS, Page, element_features, parse_page
+from lapse.llm.html_tree import FEATURES, MARKS, Page, element_features, parse_page
 
 #: What it costs to drop an element whose parent is kept.
 DROP_PRICE = 1.0
 
+#: Elements with less text than this count for less.
+TELLING_CHARACTERS = 30
+
 _PAGES_AT_ONCE = 500
 
 
@@ -97,7 +100,8 @@ def fit_trees(pages: DataFrame, key: str, html: str = "html", sample_pages: int
     try:
         if rows.select("label").distinct().count() < 2:
             return None
-        return _as_arrays(GBTClassifier(maxIter=trees, maxDepth=depth, seed=1).fit(rows), depth)
+        return _as_arrays(GBTClassifier(
+            maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1).fit(rows), depth)
     finally:
         rows.unpersist()
 
@@ -137,6 +141,9 @@ def article_texts(pages: list[Page], trees: Trees | None) -> list[str]:
     features = [element_features(page) for page in pages]
     every = np.concatenate(features)
     scores = trees.log_odds(every) if trees else np.where(every[:, 0] < 0, -9.0, 1.0)
+    # A word or two say little about an element, unless a mark does.
+    characters = np.expm1(every[:, FEATURES.index("text")])
+    scores *= np.where(every[:, 0] < 0, 1.0, np.minimum(1.0, characters / TELLING_CHARACTERS))
     texts, at = [], 0
     for page in pages:
         kept = kept_elements(page.parents, scores[at:at + len(page.tags)])
