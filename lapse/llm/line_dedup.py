@@ -15,11 +15,11 @@ the earliest alone, whatever the size of the group. Only built-in expressions ar
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapse.llm.keys import sent_if_small
-from lapse.session import checkpoint_dir
+from lapse.llm.keys import SENT_KEYS, sent_if_small
+from lapse.operators.ranking import materialize
 
 #: Shorter lines always stay: one character makes them another statement.
 MIN_CHARACTERS = 20
@@ -81,17 +81,31 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
         "low <> high").select(key)
 
 
+def _where(rows: DataFrame) -> DataFrame:
+    """The lines (at) as one row for each document; sent to all workers if they are few."""
+    rows = materialize(rows.select("at").distinct(), "lines")
+    by_document = rows.groupBy(F.col("at.doc").alias("_doc"), F.col("at.text_hash").alias(
+        "_text_hash")).agg(F.collect_set("at.line").alias("_lines"))
+    return F.broadcast(by_document) if rows.count() <= SENT_KEYS else by_document
+
+
+def _of_document(doc: Column, text_hash: Column) -> Column:
+    return doc.eqNullSafe(F.col("_doc")) & (text_hash == F.col("_text_hash"))
+
+
 def near_repeats(lines: DataFrame, halves: DataFrame) -> DataFrame:
     """First places (at) of lines that are one edit from an earlier line.
 
-    `halves` has the hashes (half) and line hashes (id) of all lines.
+    `halves` has the places (at), hashes (id) and half hashes (half) of all lines.
     """
-    keys = sent_if_small(_shared(halves, "half"))
-    candidates = lines.select("at", "content", F.explode(_halves()).alias("half")).join(
-        keys, "half", "left_semi").groupBy("content").agg(F.min("at").alias("at")).checkpoint()
-
-    stretches = candidates.select("at", F.xxhash64("content").alias("id"),
-                                  F.explode(_stretches()).alias("s")).select("at", "id", "s.*")
+    wanted = _where(halves.join(sent_if_small(_shared(halves, "half")), "half", "left_semi"))
+    candidates = materialize(lines.join(
+        wanted, _of_document(F.col("at.doc"), F.col("at.text_hash"))).where(
+        F.array_contains("_lines", F.col("at.line"))).groupBy("content").agg(
+        F.min("at").alias("at")), "candidates")
+
+    stretches = materialize(candidates.select("at", F.xxhash64("content").alias("id"), F.explode(
+        _stretches()).alias("s")).select("at", "id", "s.*"), "stretches")
     stretches = stretches.join(_shared(stretches, "around"), "around")
     # Place 0 is the whole stretch: it equals a longer one without its extra character.
     left_out = F.explode(F.transform(
@@ -102,22 +116,16 @@ def near_repeats(lines: DataFrame, halves: DataFrame) -> DataFrame:
                     F.substring("stretch", i + 1, F.length("stretch"))))).alias("variant"))))
     variants = stretches.select("at", left_out.alias("v")).select("at", "v.*")
 
-    by_place = variants.groupBy("variant", "place").agg(
-        F.min("at").alias("first"), F.max("at").alias("last"))
-    earliest = by_place.groupBy("variant").agg(
-        F.min(F.when(F.col("place") == 0, F.col("first"))).alias("whole"),
-        F.min(F.when(F.col("place") > 0, F.col("first"))).alias("longer"))
-    replaced = by_place.where((F.col("place") > 0) & (F.col("first") != F.col("last"))).select(
-        "variant", "place", "first")
-    added = earliest.where("whole is not null and longer is not null")
-    links = variants.join(replaced, ["variant", "place"]).select("at", "first").union(
-        variants.join(added, "variant").select("at", F.when(
-            F.col("place") == 0, F.col("longer")).otherwise(F.col("whole")).alias("first")))
-    links = links.where("first < at").distinct()
+    # Only one character differs within a variant, so these groups stay small.
+    whole, longer = (F.min(F.when(condition, F.col("at"))).over(Window.partitionBy("variant"))
+                     for condition in (F.col("place") == 0, F.col("place") > 0))
+    same_place = F.min("at").over(Window.partitionBy("variant", "place"))
+    links = variants.select("at", F.when(F.col("place") == 0, longer).otherwise(
+        F.least(whole, same_place)).alias("first")).where("first < at").distinct()
 
     other = candidates.select(F.col("at").alias("first"), F.col("content").alias("earlier"))
     return links.join(candidates, "at").join(other, "first").where(
-        F.levenshtein("content", "earlier", 1).between(0, 1)).select("at").distinct()
+        F.levenshtein("content", "earlier", 1).between(0, 1)).select("at")
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id",
@@ -131,26 +139,22 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id",
     Rows that are copies of each other count as one. Columns of the documents named n_lines
     or n_removed are replaced.
     """
-    checkpoint_dir(docs.sparkSession)
     lines = _lines(docs, doc_id, text)
-    marks = lines.select("at", F.xxhash64("content").alias("id"),
-                         F.xxhash64(F.lit(1), "content").alias("id2"),
-                         _halves().alias("halves")).checkpoint()
+    marks = materialize(lines.select(
+        "at", F.xxhash64("content").alias("id"), F.xxhash64(F.lit(1), "content").alias("id2"),
+        _halves().alias("halves")), "line-marks")
     firsts = marks.groupBy("id", "id2").agg(
         F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
-    repeats = marks.join(firsts, ["id", "id2"]).where("first < at").select("at")
-    near = near_repeats(lines, marks.select("id", F.explode("halves").alias("half")))
-    removed = repeats.union(near).groupBy(
-        F.col("at.doc").alias("_doc"), F.col("at.text_hash").alias("_text_hash")).agg(
-        F.collect_set("at.line").alias("_removed"))
+    repeats = marks.join(sent_if_small(firsts.drop("last")), ["id", "id2"]).where("first < at")
+    near = near_repeats(lines, marks.select("at", "id", F.explode("halves").alias("half")))
+    removed = _where(repeats.select("at").union(near))
 
     split = F.split(text, "\n")
-    kept = F.filter(split, lambda _, i: ~F.array_contains("_removed", i))
+    kept = F.filter(split, lambda _, i: ~F.array_contains("_lines", i))
     return docs.drop("n_lines", "n_removed").join(
-        removed, F.col(doc_id).eqNullSafe(F.col("_doc")) & (_text_hash(text) == F.col("_text_hash")),
-        "left").withColumns({
+        removed, _of_document(F.col(doc_id), _text_hash(text)), "left").withColumns({
             "n_lines": F.coalesce(F.size(split), F.lit(0)),
-            "n_removed": F.coalesce(F.size("_removed"), F.lit(0)),
-            text: F.when(F.col("_removed").isNull(), F.col(text)).otherwise(
+            "n_removed": F.coalesce(F.size("_lines"), F.lit(0)),
+            text: F.when(F.col("_lines").isNull(), F.col(text)).otherwise(
                 F.array_join(kept, "\n")),
-        }).drop("_doc", "_text_hash", "_removed")
+        }).drop("_doc", "_text_hash", "_lines")
