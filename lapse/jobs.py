@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapse.operators import checks
 from lapse.operators.ranking import materialize
-from lapse.plans import approx, churn, cohorts, drivers, features, model, profile, rfm, value
+from lapse.plans import (
+    approx, churn, cohorts, drivers, features, model, profile, repurchase, rfm, scoring, value,
+)
 from lapse.session import work_folder
 from lapse.sources import ingest, keys, layout, loader, sql
 from lapse.sources.schemas import RAW
@@ -144,7 +146,9 @@ def customer_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_input(spark: SparkSession, folder: str) -> DataFrame:
-    return features.model_input(features.customer_features(_t(spark, folder)))
+    """The features are stored first, so the median does not compute them a second time."""
+    return features.model_input(
+        materialize(features.customer_features(_t(spark, folder)), "features"))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,3 +284,26 @@ def churn_by_review_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_retention(spark: SparkSession, folder: str) -> DataFrame:
     return drivers.seller_retention(_t(spark, folder))
+
+
+def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return value.revenue_by_category(_t(spark, folder))
+
+
+def repurchase_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return repurchase.repurchase_survival(_t(spark, folder))
+
+
+def inter_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return repurchase.inter_order_gaps(_t(spark, folder))
+
+
+def train_once_score_later(spark: SparkSession, folder: str) -> DataFrame:
+    """Store features and a forest, score everyone twice from the files, report by risk band."""
+    features_path, model_path, predictions_path = (
+        work_folder(spark, name) for name in ("features", "models", "predictions"))
+    scoring.store_features(_t(spark, folder), features_path)
+    scoring.train(spark, features_path, model_path)
+    for scored_at in ("2023-08-30 00:00:00", "2023-08-31 00:00:00"):
+        scoring.score(spark, features_path, model_path, predictions_path, scored_at)
+    return scoring.risk_bands(spark, features_path, predictions_path)

@@ -89,7 +89,8 @@ def apply_scaler(rows: DataFrame, stats: DataFrame) -> DataFrame:
 def standardize(rows: DataFrame, split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Z-scores of every row from train-only statistics; returns (scored rows, stats)."""
     with_split = rows.join(split.select(PERSON, "split"), PERSON)
-    stats = scaler_stats(with_split.where(F.col("split") == "train"))
+    # Stored, since sums taken again in another order can differ in their last digits.
+    stats = materialize(scaler_stats(with_split.where(F.col("split") == "train")), "scaler")
     return apply_scaler(with_split, stats), stats
 
 
@@ -131,14 +132,19 @@ def mean_fills(stats: DataFrame) -> dict:
             for f in MODEL_FEATURES}
 
 
+#: Training rows per partition when fitting.
+ROWS_PER_PARTITION = 100_000
+
+
 def _training_rows(df: DataFrame) -> DataFrame:
-    """Training rows spread over every core and cached for the fit's many passes.
+    """Training rows in a layout that depends on the data alone, cached for many passes.
 
-    Adaptive execution sizes partitions for shuffles, not for iterative fitting, and can
-    fold a modest training set into one partition; one repartition to the default
-    parallelism keeps every core busy across all passes.
+    Forests draw their samples by partition and by place in it. So that the same data
+    give the same model on any number of cores, people are dealt by hash to a number of
+    partitions that follows from the row count (at least 8), and sorted within each.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism).persist()
+    partitions = max(8, -(-df.count() // ROWS_PER_PARTITION))
+    return df.repartition(partitions, PERSON).sortWithinPartitions(PERSON).persist()
 
 
 def churn_probability(model, df: DataFrame) -> DataFrame:
@@ -185,6 +191,8 @@ def fit_forest(train: DataFrame, weights: DataFrame, trees: int = 100, seed: int
     fitting time of deep forests without changing them.
     """
     stats = stats if stats is not None else scaler_stats(train)
+    # Multiples of 2^-20 add up exactly, so the order of summing cannot change a split.
+    weights = weights.withColumn("weight", F.round(F.col("weight") * 2 ** 20) / 2 ** 20)
     data = _training_rows(_assemble(with_weights(train, weights), MODEL_FEATURES,
                                     mean_fills(stats)))
     rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",

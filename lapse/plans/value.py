@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapse.functions.columns import month_start, ratio_half_up
+from lapse.functions.columns import line_amount, month_start, ratio_half_up
 from lapse.operators.ranking import positions_within, tiles
 from lapse.plans.churn import spend_per_person
 from lapse.plans.purchases import (
@@ -51,6 +51,25 @@ def monthly_revenue_change(t: Tables) -> DataFrame:
             .orderBy("order_month"))
 
 
+def revenue_by_category(t: Tables, status: str = DELIVERED) -> DataFrame:
+    """Revenue and number of orders of ``status`` per English product category.
+
+    Items without a translated category share the row with a null category. Items are
+    reduced to one row per order and category before they meet the orders; an order id
+    with several distinct order rows counts its revenue once for each, as in
+    ``monthly_revenue``.
+    """
+    orders = t.orders.where(F.col("order_status") == F.lit(status)).distinct().groupBy(
+        "order_id").agg(F.count("*").alias("copies"))
+    english = t.products.join(t.categories, "product_category_name").select(
+        "product_id", F.col("product_category_name_english").alias("category"))
+    lines = t.items.distinct().join(english, "product_id", "left").groupBy(
+        "order_id", "category").agg(F.sum(line_amount()).alias("spend"))
+    return orders.join(lines, "order_id").groupBy("category").agg(
+        F.count("*").alias("orders"),
+        F.sum(F.col("spend") * F.col("copies")).cast("decimal(21,2)").alias("revenue"))
+
+
 def cumulative_revenue(t: Tables) -> DataFrame:
     """Revenue per month and its running total since the first month."""
     w = Window.orderBy("order_month").rowsBetween(Window.unboundedPreceding, 0)
@@ -144,3 +163,9 @@ MONTHLY_ACTIVE_PEOPLE_SQL = """WITH purchases AS (
 SELECT CAST(date_trunc('month', ts) AS TIMESTAMP) AS order_month,
   count(DISTINCT customer_unique_id) AS active_people, count(DISTINCT order_id) AS purchases
 FROM purchases GROUP BY 1"""
+REVENUE_BY_CATEGORY_SQL = """SELECT t.product_category_name_english AS category,
+  count(DISTINCT o.order_id) AS orders, CAST(sum(i.price + i.freight_value) AS DECIMAL(21,2)) AS revenue
+FROM (SELECT DISTINCT * FROM shop_orders WHERE order_status = 'delivered') o
+JOIN (SELECT DISTINCT * FROM order_items) i USING (order_id)
+LEFT JOIN products p USING (product_id)
+LEFT JOIN category_translation t USING (product_category_name) GROUP BY 1"""

@@ -8,6 +8,8 @@ the job, so they can be counted by the type checks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,10 @@ from pyspark.sql import types as T
 from lapse.operators.checks import has_fraction
 from lapse.sources.schemas import PRODUCT_MEASURES, RAW
 
+#: Texts that exports write for a missing value; an empty field is missing too.
+MISSING = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+           "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
@@ -23,7 +29,8 @@ def read_csv_export(spark: SparkSession, path: str, table: str,
     """Read a headed CSV export of ``table`` under its declared raw schema.
 
     ``multi_line`` is needed for review texts with quoted line breaks; it makes each
-    file one split, so it is enabled only for that table. Empty fields are null.
+    file one split, so it is enabled only for that table. Empty fields
+    and those in ``MISSING`` are null.
     """
     schema = RAW[table]
     text = (spark.read.option("header", True).option("multiLine", multi_line)
@@ -34,7 +41,7 @@ def read_csv_export(spark: SparkSession, path: str, table: str,
         raise ValueError(f"{path}: missing columns {missing}")
     cols = []
     for field in schema.fields:
-        raw = F.col(field.name)
+        raw = F.when(~F.col(field.name).isin(*MISSING), F.col(field.name))
         if isinstance(field.dataType, T.StringType):
             cols.append(raw.alias(field.name))
         else:
@@ -66,8 +73,8 @@ CSV_INGEST_SQL = "SELECT product_id, product_category_name, " + ", ".join(
     " AS type_error FROM products"
 
 
-# File-name suffix of each table's CSV export: a table is read from the first file, in
-# sorted order, named "*<suffix>.csv" in the export folder.
+# File-name suffix of each table's CSV exports: a table is read from all files named
+# "*<suffix>.csv" in the export folder.
 EXPORT_SUFFIXES = {
     "category_translation": "category_name_translation",
     "sellers": "sellers_dataset",
@@ -81,8 +88,8 @@ EXPORT_SUFFIXES = {
 }
 
 
-def find_export(spark: SparkSession, folder: str, suffix: str) -> str:
-    """Path of the first file (by name) in ``folder`` matching ``*<suffix>.csv``."""
+def find_exports(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """Paths of all files in ``folder`` matching ``*<suffix>.csv``, by name."""
     jvm = spark._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*{suffix}.csv")
     fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -90,17 +97,20 @@ def find_export(spark: SparkSession, folder: str, suffix: str) -> str:
     paths = sorted(str(status.getPath().toString()) for status in found)
     if not paths:
         raise FileNotFoundError(f"no *{suffix}.csv in {folder}")
-    return paths[0]
+    return paths
 
 
 def read_csv_exports(spark: SparkSession, folder: str):
     """All nine tables from the CSV exports in ``folder``, as ``Tables``.
 
+    A table can come in several files, each with its own header and column order.
+
     Only review exports carry quoted line breaks, so only they are read multi-line
     (a multi-line CSV file cannot be split across tasks).
     """
     from lapse.sources.tables import Tables
-    frames = {name: read_csv_export(spark, find_export(spark, folder, suffix), name,
-                                    multi_line=(name == "order_reviews"))
-              for name, suffix in EXPORT_SUFFIXES.items()}
+    frames = {name: reduce(DataFrame.unionByName, [
+        read_csv_export(spark, path, name, multi_line=(name == "order_reviews"))
+        for path in find_exports(spark, folder, suffix)])
+        for name, suffix in EXPORT_SUFFIXES.items()}
     return Tables.of(spark, **frames)

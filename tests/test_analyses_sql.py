@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from lapse.operators import checks
-from lapse.plans import churn, cohorts, drivers, features, profile, rfm, value
-from lapse.sources import ingest
+from lapse.plans import churn, cohorts, drivers, features, profile, repurchase, rfm, value
+from lapse.sources import ingest, sql
 from lapse.sources.tables import Tables
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
@@ -19,7 +19,8 @@ CASES = [
     (churn, "churn_by_first_order_month"), (churn, "churn_by_payment_type"),
     (churn, "churn_by_spend_tier"), (churn, "churn_rate_by_horizon"),
     (value, "top_customers_by_value"), (value, "monthly_revenue_change"),
-    (value, "cumulative_revenue"), (value, "order_sequence"), (value, "top_order_sequence"),
+    (value, "revenue_by_category"), (repurchase, "repurchase_survival"),
+    (repurchase, "inter_order_gaps"), (value, "cumulative_revenue"), (value, "order_sequence"), (value, "top_order_sequence"),
     (value, "frequency_segments"), (value, "monthly_active_people"),
     (cohorts, "cohort_assignment"), (cohorts, "cohort_retention"),
     (rfm, "rfm_segments"), (rfm, "rfm_segment_summary"),
@@ -49,3 +50,12 @@ def test_model_input_and_matrix(spark, folder):
     assert_same(cohorts.retention_matrix(cohorts.cohort_retention(t)),
                 cohorts.RETENTION_MATRIX_SQL, con)
     assert_same(ingest.typed_products(t.products), ingest.CSV_INGEST_SQL, con)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_revenue_by_category_adds_up(spark, folder):
+    t = Tables.read(spark, data_dir(folder))
+    total = value.monthly_revenue(t).agg({"total_revenue": "sum"}).first()[0]
+    query = sql.run_sql(t, sql.packaged_query("revenue_by_category"))
+    assert query.agg({"revenue": "sum"}).first()[0] == total
+    assert sorted(query.collect(), key=str) == sorted(value.revenue_by_category(t).collect(), key=str)

@@ -154,14 +154,15 @@ def test_exports_found_by_suffix_and_loaded_from_csv(spark, tmp_path):
         pdf.to_csv(exports / f"b_{suffix}.csv" if exports.exists() else _mk(exports, suffix),
                    index=False, date_format="%Y-%m-%d %H:%M:%S")
     (exports / "a_sellers_dataset.csv").write_text(
-        "seller_id,seller_zip_code_prefix,seller_city,seller_state\nx,01037,c,SP\n")
-    assert ingest.find_export(spark, str(exports), "sellers_dataset").endswith(
-        "a_sellers_dataset.csv")
+        "seller_id,seller_zip_code_prefix,seller_city,seller_state\nx,01037,NA,SP\n")
+    assert [path.rsplit("/", 1)[1] for path in ingest.find_exports(
+        spark, str(exports), "sellers_dataset")] == ["a_sellers_dataset.csv", "b_sellers_dataset.csv"]
     with pytest.raises(FileNotFoundError):
-        ingest.find_export(spark, str(exports), "missing_dataset")
+        ingest.find_exports(spark, str(exports), "missing_dataset")
     csv = ingest.read_csv_exports(spark, str(exports))
-    sellers = csv.sellers.collect()
-    assert [(r.seller_id, r.seller_zip_code_prefix) for r in sellers] == [("x", 1037)]
+    assert csv.sellers.count() == t.sellers.count() + 1
+    added = csv.sellers.where("seller_id = 'x'").first()
+    assert (added.seller_zip_code_prefix, added.seller_city) == (1037, None)
     for name in ("shop_orders", "order_items", "products"):
         got, want = csv.table(name), t.table(name)
         assert got.schema == want.schema
