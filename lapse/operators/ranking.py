@@ -13,8 +13,8 @@ spread over all partitions:
    partition (bounded by the partition count, so it is safe to broadcast).
 
 Sort keys should form a total order (append a unique id), otherwise tied rows get
-positions in an arbitrary but fixed order. Rows with equal keys may fall in different
-partitions, so one hot key never lands in a single task.
+positions in an arbitrary but fixed order and all meet in one partition. With a unique id
+at the end, the rows of one hot value spread over several.
 """
 
 from __future__ import annotations

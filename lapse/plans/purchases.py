@@ -54,12 +54,11 @@ def purchases(t: Tables, status: str = DELIVERED, exact: bool = True) -> DataFra
 def order_spend(t: Tables) -> DataFrame:
     """Spend per order over its distinct item lines: ``order_id, spend, lines``.
 
-    Items are the largest table, so they are reduced to one row per order before any
-    join: exact copies collapse in a map-side partial aggregate, and per-order sums are
-    pre-aggregated before the shuffle, so even a huge order never lands whole in one
-    task. ``spend`` is null when no line has both amounts.
+    Items are the largest table, so they are dealt out by order once: dropping copies,
+    summing and joining by order all use that partitioning. An order has few lines, so
+    none is large. ``spend`` is null when no line has both amounts.
     """
-    lines = t.items.distinct()
+    lines = t.items.repartition("order_id").distinct()
     return (lines.groupBy("order_id")
             .agg(F.sum(line_amount()).alias("spend"), F.count(F.lit(1)).alias("lines")))
 

@@ -48,8 +48,7 @@ def rfm_segments(t: Tables, quantiles: int = 5) -> DataFrame:
     scored = tiles(scored, [F.col("monetary").asc_nulls_last(), person], quantiles, "m_score")
     return (scored.withColumn("segment", segment_of(F.col("r_score"), F.col("f_score")))
             .select(PERSON, "recency_seconds", "frequency", "monetary",
-                    "r_score", "f_score", "m_score", "segment")
-            .orderBy(F.desc("r_score"), F.desc("f_score"), PERSON))
+                    "r_score", "f_score", "m_score", "segment"))
 
 
 def rfm_segment_summary(t: Tables) -> DataFrame:

@@ -78,21 +78,29 @@ def cumulative_revenue(t: Tables) -> DataFrame:
             .orderBy("order_month"))
 
 
-def order_sequence(t: Tables) -> DataFrame:
+def order_sequence(t: Tables, people: DataFrame | None = None) -> DataFrame:
     """Number each person's purchase rows 1, 2, ... by purchase time, then order id.
 
+    With ``people``, only theirs.
+
     Uses the distributed row numbering, so a person with a huge share of all orders is
     spread over many tasks instead of one window partition.
     """
     rows = purchases(t, exact=True).select(PERSON, "order_id", TS)
+    if people is not None:
+        rows = rows.join(people, PERSON, "left_semi")
     seq = positions_within(rows, [PERSON], [F.col(TS).asc(), F.col("order_id").asc()],
                            "order_seq")
     return seq.select(PERSON, "order_id", TS, F.col("order_seq").cast("int"))
 
 
 def top_order_sequence(t: Tables, k: int = 20) -> DataFrame:
-    """The ``k`` purchase rows with the highest per-person order number."""
-    return order_sequence(t).orderBy(F.desc("order_seq"), PERSON, "order_id").limit(k)
+    """The ``k`` purchase rows with the highest per-person order number.
+
+    They belong to the ``k`` people with the most purchases, so only those are numbered.
+    """
+    top = orders_per_person(t).orderBy(F.desc("order_count"), PERSON).limit(k)
+    return order_sequence(t, F.broadcast(top)).orderBy(F.desc("order_seq"), PERSON, "order_id").limit(k)
 
 
 def orders_per_person(t: Tables) -> DataFrame:
