@@ -11,14 +11,14 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapse.llm.workers import build_once
 
@@ -27,8 +27,8 @@ WORD_END = "</w>"
 #: Strings that Python's split() drops but that are not white space in a tokenizer file.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 
-#: Encodings kept by a worker; beyond this it starts anew, so its memory is bounded.
-KNOWN_WORDS = 400_000
+#: Encodings kept within a partition; beyond this it starts anew, so memory is bounded.
+KNOWN_WORDS = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -158,7 +158,7 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as 32-bit little-endian integers."""
         if len(self.known) > KNOWN_WORDS:
-            self.known = dict(self.packed)
+            self.forget()
         known = self.known
         chunked = [self.chunks(text) for text in texts]
         pieces = {chunk: self.pieces.findall(chunk)
@@ -168,6 +168,11 @@ class WordEncoder:
             known[chunk] = b"".join([words[p.encode()] for p in found])
         return [b"".join(map(known.__getitem__, chunks)) for chunks in chunked]
 
+    def forget(self) -> None:
+        """Free what was learned from texts."""
+        self.known = dict(self.packed)
+        self.adjacent = {}
+
     def decode(self, ids: bytes) -> bytes:
         """The tokens' text, joined by spaces, as the file names no decoder."""
         return b" ".join([self.text[i] for i in np.frombuffer(ids, "<u4").tolist()])
@@ -180,7 +185,7 @@ def tokenizer_source(path: str | None = None) -> str:
         return file.read()
 
 
-_TEXTS_AT_ONCE = 500
+_TEXTS_AT_ONCE = 250
 
 
 def with_tokens(docs: DataFrame, text: str = "text", path: str | None = None,
@@ -190,6 +195,8 @@ def with_tokens(docs: DataFrame, text: str = "text", path: str | None = None,
     token_ids is binary: 32-bit little-endian integers. A null text counts as empty. The
     file is read by the driver and sent to every worker; its size is that of a vocabulary.
     Columns of the documents with one of the new names are replaced.
+
+    Rows are handed back a few hundred at a time, so a worker never holds the ids of more.
     """
     source = tokenizer_source(path)
     key = sha256(source.encode()).hexdigest()
@@ -197,21 +204,26 @@ def with_tokens(docs: DataFrame, text: str = "text", path: str | None = None,
     fields = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
     if keep_ids:
         fields["token_ids"] = "binary"
-
-    @F.arrow_udf(f"struct<{','.join(f'{name}:{kind}' for name, kind in fields.items())}>")
-    def tokens(texts: pa.Array) -> pa.Array:
-        encoder = build_once("tokenizer", key, lambda: WordEncoder(sent.value))
-        rows = []
-        for begin in range(0, len(texts), _TEXTS_AT_ONCE):
-            part = [text or "" for text in texts[begin:begin + _TEXTS_AT_ONCE].to_pylist()]
-            for ids in encoder.encode(part):
-                row = (len(ids) // 4, sha256(ids).hexdigest(),
-                       sha256(encoder.decode(ids)).hexdigest(), ids)
-                rows.append(row[:len(fields)])
-        kinds = [pa.int64(), pa.string(), pa.string(), pa.binary()]
-        return pa.StructArray.from_arrays(
-            [pa.array([row[i] for row in rows], kinds[i]) for i in range(len(fields))],
-            list(fields))
-
-    marked = docs.withColumn("n_tokens", tokens(F.col(text)))
-    return marked.withColumns({name: F.col("n_tokens")[name] for name in fields})
+    docs = docs.drop(*fields)
+    added_columns = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    schema = StructType([*docs.schema.fields, *StructType.fromDDL(added_columns).fields])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = build_once(key, lambda: WordEncoder(sent.value))
+        try:
+            for batch in batches:
+                for begin in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                    part = batch.slice(begin, _TEXTS_AT_ONCE)
+                    texts = part.column(text).to_pylist()
+                    ids = encoder.encode([value or "" for value in texts])
+                    added = [
+                        pa.array([len(i) // 4 for i in ids], pa.int64()),
+                        pa.array([sha256(i).hexdigest() for i in ids]),
+                        pa.array([sha256(encoder.decode(i)).hexdigest() for i in ids]),
+                        pa.array(ids, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, *added[:len(fields)]], [*part.schema.names, *fields])
+        finally:
+            encoder.forget()
+
+    return docs.mapInArrow(encode, schema)

@@ -121,7 +121,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
 def _scan(patterns, key: str):
     @F.arrow_udf(f"struct<n_words:long,hits:{_HITS}>")
     def scan(texts: pa.Array) -> pa.Array:
-        automaton = build_once("decontamination", key, lambda: _automaton(patterns.value))
+        automaton = build_once(key, lambda: _automaton(patterns.value))
         found = [find_items(text.as_py() or b"", automaton) for text in texts]
         kind = pa.list_(pa.struct([
             ("item_id", pa.string()), ("first_word", pa.int32()), ("last_word", pa.int32()),

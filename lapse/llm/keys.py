@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Rows of one or two numbers each, so some tens of megabytes.
-SENT_KEYS = 2_000_000
+SENT_KEYS = 1_000_000
 
 
 def sent_if_small(keys: DataFrame) -> DataFrame:

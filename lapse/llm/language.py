@@ -36,7 +36,7 @@ SLOTS = 1 << 15
 #: Letters of a language that must be in a script for it to count as one of its own.
 SCRIPT_SHARE = 0.01
 
-_CHARACTERS_AT_ONCE = 12_000_000
+_CHARACTERS_AT_ONCE = 3_000_000
 
 
 @cache

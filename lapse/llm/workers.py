@@ -1,16 +1,21 @@
-"""Values that a Python worker builds once and uses for all its batches."""
+"""A value that a Python worker builds once and uses for all its batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from typing import Any
 
-_built: dict[str, tuple[Any, Any]] = {}
+_built: tuple[Any, Any] = (None, None)
 
 
-def build_once(name: str, key: Any, build: Callable[[], Any]) -> Any:
-    """The value of build() for this key; a new key replaces the value of the old one."""
-    if name not in _built or _built[name][0] != key:
-        _built.pop(name, None)
-        _built[name] = (key, build())
-    return _built[name][1]
+def build_once(key: str, build: Callable[[], Any]) -> Any:
+    """The value of build() for this key.
+
+    A worker serves one job after another, so it keeps the latest value only: memory that an
+    earlier operator needed is free for the next one.
+    """
+    global _built
+    if _built[0] != key:
+        _built = (None, None)
+        _built = (key, build())
+    return _built[1]
