@@ -28,7 +28,7 @@ WORD_END = "</w>"
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 
 #: Encodings kept within a partition; beyond this it starts anew, so memory is bounded.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
