@@ -41,6 +41,29 @@ def test_finds_every_planted_passage(spark):
     assert best == {i: n for i, n in expected.items() if n}
 
 
+def test_meets_the_earliest_holder_of_any_50_words(spark):
+    rng = random.Random(8)
+    word = [f"w{i}" for i in range(5000)]
+    texts = []
+    for _ in range(40):
+        passage = rng.choices(word, k=rng.choice([50, 60, 90]))
+        # Earlier texts hold only a part of what the later ones share.
+        for part in (passage[:rng.randrange(33, 50)], passage[-rng.randrange(33, 70):],
+                     passage, passage):
+            texts.append([*rng.choices(word, k=30), *part, *rng.choices(word, k=30)])
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    found = {(r.doc_id, r.first_doc_id, at)
+             for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+             for at in range(r.start_word, r.start_word + r.n_words - 49)}
+    holders, expected = {}, set()
+    for i, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            first = holders.setdefault(tuple(text[at:at + 50]), i)
+            if first < i:
+                expected.add((i, first, at))
+    assert expected and expected <= found
+
+
 def test_odd_rows(spark):
     text = " ".join(f"Wörd-{i}," for i in range(60))
     rows = [(1, text, 0), (1, text, 0), (2, text.lower(), 1), (3, None, 1), (None, text, 1),
