@@ -62,6 +62,28 @@ def _within(digits: Column, least: int, most: int) -> Column:
     return F.length(digits).between(least, most)
 
 
+#: Characters of an international account number, by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _account_pattern() -> str:
+    """Account numbers end where their country's length is reached, whatever follows.
+
+    Numbers of other countries go on as long as capitals and digits do.
+    """
+    known = [f"(?:{'|'.join(codes.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+             for length, codes in ACCOUNT_LENGTHS.items()]
+    codes = "|".join(" ".join(ACCOUNT_LENGTHS.values()).split())
+    other = f"(?!{codes})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}+"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 KINDS = (
     Kind("email",
          r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -75,7 +97,7 @@ KINDS = (
          0.6, "card|visa|credit|debit"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]",
          lambda found: _within(_digits(found), 8, 15), 0.5, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    Kind("iban", _account_pattern(),
          lambda found: passes_mod_97(F.replace(found, F.lit(" "), F.lit(""))),
          0.6, "iban|account|bank"),
     Kind("secret", r"(?<![A-Za-z0-9])[0-9A-Fa-f]{32,64}+(?![A-Za-z0-9])",

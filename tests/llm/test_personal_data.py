@@ -44,6 +44,10 @@ def test_equals_plain_expressions(spark):
 
 @pytest.mark.parametrize("text, spans", [
     ("Pay to GB82 WEST 1234 5698 7654 32 now", "iban:7:34"),
+    ("DE89370400440532013000 Please pay", "iban:0:22"),
+    ("GB82 WEST 1234 5698 7654 32 The", "iban:0:27"),
+    ("DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "iban:0:27"),
+    ("DE89370400440532013000 GB82WEST12345698765432 NOW", "iban:0:22,iban:23:45"),
     ("Pay to GB83 WEST 1234 5698 7654 32 now", ""),
     ("token = 0123456789abcdef0123456789abcdef", "secret:8:40"),
     ("commit 0123456789abcdef0123456789abcdef", ""),
