@@ -22,9 +22,12 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small "
     "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Their content is never text of the page.
-HIDDEN = frozenset("head script style template noscript svg math iframe object textarea select "
+#: Their content is never text of the page. The head is not among them: its end tag may be left
+#: out, and all it may hold is hidden or void.
+HIDDEN = frozenset("script style template noscript noframes svg math iframe object textarea select "
                    "title".split())
+#: Only these can be closed within their own start tag.
+FOREIGN = frozenset(("svg", "math"))
 #: A new element of the first kind ends an open one of these, up to its list or table.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
         "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}),
@@ -95,8 +98,10 @@ def parse_page(html: str) -> Page:
         if not found[2]:
             continue
         closing, tag = bool(found[1]), found[2].lower()
+        if tag == "head":
+            continue
         if tag in HIDDEN:
-            if not closing:
+            if not closing and not (tag in FOREIGN and found[3].endswith("/")):
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>|\Z", re.I).search(html, at)
                 at = end.end()
         elif tag in INLINE:

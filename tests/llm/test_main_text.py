@@ -73,6 +73,14 @@ def test_consistent_choice_is_the_best():
         assert abs(value(kept_elements(parents, scores)) - best) < 1e-9
 
 
+def test_hidden_elements_without_end_tag():
+    for html in ("<html><head><title>T</title><meta charset=utf-8><body><p>one</p><p>two</p>",
+                 "<head><title>T</title><script>'<p>no'</script><p>one</p><p>two</p>",
+                 '<p>one</p><svg class="x" /><p>two</p>',
+                 "<p>one</p><math/><p>two</p><svg><text>no</text></svg>"):
+        assert [text for _, text, _ in parse_page(html).blocks] == ["one", "two"]
+
+
 def test_long_and_deep_pages():
     assert len(parse_page("<div>" * 20_000 + "x").blocks) == 1
     assert parse_page("<p>" + "a " * 100_000).blocks[0][1].count("a") == 100_000
