@@ -21,6 +21,23 @@ PHRASES = {
     "reserved": "all rights reserved",
 }
 
+#: Names of licenses, by label. They count word for word, as those of two licenses differ in one.
+NAMES = {
+    "agpl-name": "affero general public license",
+    "apache-name": "apache license",
+    "boost-name": "boost software license",
+    "bsd-2-name": "bsd 2 clause license",
+    "bsd-3-name": "bsd 3 clause license",
+    "bsd-name": "bsd license",
+    "cc0-name": "cc0",
+    "epl-name": "eclipse public license",
+    "isc-name": "isc license",
+    "lgpl-name": "lesser general public license",
+    "mit-name": "mit license",
+    "mpl-name": "mozilla public license",
+    "unlicense-name": "unlicense",
+}
+
 #: Sentences of public licenses, by label.
 TEMPLATES = {
     "apache-notice": "licensed under the apache license version 2 0",
@@ -31,6 +48,8 @@ TEMPLATES = {
     "gpl-notice": "this program is free software you can redistribute it and or modify it under "
                   "the terms of the gnu general public license",
     "gpl-work": "this work is licensed under the gnu general public license version 3",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with "
+                 "or without fee is hereby granted",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of "
                  "this software and associated documentation files",
     "no-warranty": "the software is provided as is without warranty of any kind express or implied",
@@ -83,6 +102,16 @@ def with_phrases(docs: DataFrame, text: str = "text",
         "license_phrases": F.filter(found, lambda phrase: F.size(phrase["words"]) > 0)})
 
 
+def _license_names(text: Column) -> Column:
+    """Labels of the licenses that a text names."""
+    named = F.array(*[F.when(text.rlike(_phrase_pattern(name)), F.lit(label))
+                      for label, name in NAMES.items()])
+    lower = F.lower(text)
+    # Searching for plain words first spares most texts the patterns.
+    return F.when(F.contains(lower, F.lit("license")) | F.contains(lower, F.lit("cc0")),
+                  F.array_compact(named)).otherwise(F.expr("cast(array() as array<string>)"))
+
+
 def by_frequency(docs: DataFrame, text: str, words: set[str]) -> list[str]:
     """These words, those in the fewest documents first; ties in alphabetical order."""
     known = F.array(*[F.lit(word) for word in sorted(words)])
@@ -126,14 +155,16 @@ def template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def license_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: its phrases, and the labels of phrases and template lines.
+    """One row per document: its phrases, and the labels of phrases, license names and
+    template lines.
 
-    The score is 1 with a phrase, else the best containment of a template, else 0. Documents
+    The score is 1 with a phrase or name, else the best containment of a template, else 0. Documents
     with a null id are taken together for template lines.
     """
     best = template_lines(docs, doc_id, text).groupBy(F.col(doc_id).alias("_id")).agg(
         F.collect_set("label").alias("_labels"), F.max("containment").alias("_best"))
-    phrases = with_phrases(docs.select(doc_id, text), text).drop(text)
+    phrases = with_phrases(docs.select(doc_id, text), text).withColumn(
+        "_names", _license_names(F.coalesce(F.col(text), F.lit("")))).drop(text)
     starts = F.flatten(F.transform("license_phrases", lambda phrase: phrase["words"]))
     labels = F.transform("license_phrases", lambda phrase: phrase["label"])
     none = F.expr("cast(array() as array<string>)")
@@ -144,5 +175,5 @@ def license_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.array_max(starts).cast("long").alias("last_word"),
         F.array_join(F.array_sort(labels), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_distinct(F.concat(
-            labels, F.coalesce("_labels", none)))), ",").alias("labels"),
-        F.when(F.size(starts) > 0, 1.0).otherwise(F.coalesce("_best", F.lit(0.0))).alias("score"))
+            labels, "_names", F.coalesce("_labels", none)))), ",").alias("labels"),
+        F.when((F.size(starts) > 0) | (F.size("_names") > 0), 1.0).otherwise(F.coalesce("_best", F.lit(0.0))).alias("score"))

@@ -3,7 +3,7 @@
 import random
 import re
 
-from lapse.llm.licenses import PHRASES, TEMPLATES, license_report, template_lines
+from lapse.llm.licenses import NAMES, PHRASES, TEMPLATES, license_report, template_lines
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -54,5 +54,15 @@ def test_template_join_finds_every_pair(spark):
     assert expected
 
 
+def test_names_in_plain_sentences(spark):
+    rows = [(label, f"Released under the {name.title()}.") for label, name in NAMES.items()]
+    rows += [("mit-name", "Released under the MIT License."), ("", "Permit licenses, submit license")]
+    found = license_report(spark.createDataFrame(
+        [(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string"))
+    for r in found.collect():
+        label = rows[r.doc_id][0]
+        assert label in r.labels.split(",") and r.score == (1 if label else 0)
+
+
 def test_empty_table(spark):
     assert license_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
