@@ -1,9 +1,9 @@
 """License statements in texts, found with built-in expressions only.
 
-Two things count: short phrases that stand in a text word for word, and lines that hold most
-words of a license template. The second is an exact set-similarity join. Template words are
-ordered by their frequency in the whole corpus, rarest first. A line that reaches the
-threshold must hold one of a template's first words in this order, so lines and templates
+Two things count: short phrases that stand in a text word for word, and lines or runs of words
+across lines that hold most words of a license template. The second is an exact set-similarity join. Template words are
+ordered by their frequency in the whole corpus, rarest first. A line or run that reaches the
+threshold must hold one of a template's first words in this order, so they and the templates
 are joined on these; lengths and places then rule out pairs before the words are compared.
 """
 
@@ -121,15 +121,29 @@ def by_frequency(docs: DataFrame, text: str, words: set[str]) -> list[str]:
     return sorted(words, key=lambda word: (seen.get(word, 0), word))
 
 
+def _runs(text: Column, known: Column, length: int) -> Column:
+    """The known words in runs of twice this length, each beginning in the middle of the last."""
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(length))
+        return F.transform(starts, lambda at: F.struct(
+            F.lit(None).cast("int").alias("line"),
+            F.array_intersect(known, F.slice(words, at, F.lit(2 * length))).alias("held")))
+
+    # As an element of an array, the words are taken from the text only once.
+    return F.flatten(F.transform(F.array(_words(F.lower(text))), runs))
+
+
 def template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    templates: dict[str, str] | None = None,
-                   containment: float = 0.8) -> DataFrame:
+                   containment: float = 0.8, across_lines: bool = False) -> DataFrame:
     """Lines that hold at least the given share of a template's distinct words.
 
     One row per line and template: the document's id, line (from 0), label and containment.
-    Null texts have no lines.
+    Null texts have no lines. Sentences may be wrapped: across_lines also compares overlapping
+    runs of words, long enough for any template wherever lines end. Their line is null.
     """
-    sets = {label: set(words.split()) for label, words in (templates or TEMPLATES).items()}
+    templates = templates or TEMPLATES
+    sets = {label: set(words.split()) for label, words in templates.items()}
     order = by_frequency(docs, text, set().union(*sets.values()))
     first_words = []
     for label, words in sets.items():
@@ -141,10 +155,16 @@ def template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     index = docs.sparkSession.createDataFrame(
         first_words, "word string, place int, label string, template array<string>, needed int")
     known = F.array(*[F.lit(word) for word in order])
-    lines = docs.select(doc_id, F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    held = lines.select(
-        doc_id, "line", F.array_intersect(known, _words(F.lower("content"))).alias("held")
-    ).where(F.size("held") >= min(row[4] for row in first_words))
+    # Most texts hold none of the first words, so neither does any part of them.
+    possible_docs = docs.where(F.arrays_overlap(
+        _words(F.lower(text)), F.array(*[F.lit(word) for word in sorted({r[0] for r in first_words})])))
+    blocks = F.transform(F.split(text, "\n"), lambda content, line: F.struct(
+        line.alias("line"), F.array_intersect(known, _words(F.lower(content))).alias("held")))
+    if across_lines:
+        blocks = F.concat(blocks, _runs(F.col(text), known, max(
+            len(words.split()) for words in templates.values())))
+    held = possible_docs.select(doc_id, F.explode(blocks).alias("block")).select(
+        doc_id, "block.*").where(F.size("held") >= min(row[4] for row in first_words))
     pairs = held.select(doc_id, "line", "held", F.posexplode("held").alias("at", "word")).join(
         F.broadcast(index), "word")
     possible = F.least(F.size("template") - F.col("place"), F.size("held") - F.col("at"))
@@ -161,7 +181,7 @@ def license_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     The score is 1 with a phrase or name, else the best containment of a template, else 0. Documents
     with a null id are taken together for template lines.
     """
-    best = template_lines(docs, doc_id, text).groupBy(F.col(doc_id).alias("_id")).agg(
+    best = template_lines(docs, doc_id, text, across_lines=True).groupBy(F.col(doc_id).alias("_id")).agg(
         F.collect_set("label").alias("_labels"), F.max("containment").alias("_best"))
     phrases = with_phrases(docs.select(doc_id, text), text).withColumn(
         "_names", _license_names(F.coalesce(F.col(text), F.lit("")))).drop(text)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 from lapse.llm.licenses import NAMES, PHRASES, TEMPLATES, license_report, template_lines
 
@@ -54,6 +55,15 @@ def test_template_join_finds_every_pair(spark):
     assert expected
 
 
+def test_wrapped_sentences(spark):
+    rows = [(f"{label} {width} {before}", "\n * ".join(textwrap.wrap(
+        "Copyright " * before + template + " and so on" * 20, width)))
+        for label, template in TEMPLATES.items() for width in (30, 72, 80) for before in (0, 7, 40)]
+    found = license_report(spark.createDataFrame(rows, "doc_id string, text string"))
+    for r in found.collect():
+        assert r.doc_id.split()[0] in r.labels.split(",") and r.score >= 0.8
+
+
 def test_names_in_plain_sentences(spark):
     rows = [(label, f"Released under the {name.title()}.") for label, name in NAMES.items()]
     rows += [("mit-name", "Released under the MIT License."), ("", "Permit licenses, submit license")]
