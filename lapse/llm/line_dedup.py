@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lapse.llm.keys import SENT_KEYS, sent_if_small
 from lapse.operators.ranking import materialize
 
-#: Shorter lines always stay: one character makes them another statement.
+#: Shorter lines go only if they repeat exactly: one character makes them another statement.
 MIN_CHARACTERS = 20
 
 _STRETCH = 32
@@ -40,11 +40,11 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                         F.posexplode(F.split(text, "\n")).alias("line", "content"))
     return split.select(F.struct(*_AT).alias("at"),
                         F.btrim("content", F.lit(" \t\r")).alias("content")).where(
-        F.length("content") >= MIN_CHARACTERS)
+        F.length("content") > 0)
 
 
 def _halves() -> Column:
-    """Hashes of the first and the last part of a line.
+    """Hashes of the first and the last part of a line; none if it is too short for edits.
 
     Part lengths go in steps. Right at a step the next shorter length is used as well, so
     lines whose lengths differ by one have a length in common.
@@ -53,6 +53,7 @@ def _halves() -> Column:
     size = F.floor(length / _HALF_STEP).cast("int") * (_HALF_STEP // 2)
     sizes = F.when(length % _HALF_STEP == 0, F.array(size, size - _HALF_STEP // 2)).otherwise(
         F.array(size))
+    sizes = F.when(length >= MIN_CHARACTERS, sizes).otherwise(F.expr("cast(array() as array<int>)"))
     return F.flatten(F.transform(F.filter(sizes, lambda n: n > 0), lambda n: F.array(
         F.xxhash64(F.lit("first"), F.substring("content", F.lit(1), n)),
         F.xxhash64(F.lit("last"), F.substring("content", length - n + 1, n)))))
@@ -134,7 +135,8 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id",
 
     Earlier means a smaller document id, then a smaller line number. A line goes if any
     earlier line equals it or is one edit away, also if that line goes too. White space
-    around a line does not count, and lines under 20 characters stay. All documents stay,
+    around a line does not count. Lines under 20 characters must be equal, and empty ones
+    stay. All documents stay,
     if need be with an empty text; null texts stay null with 0 lines. Null ids come first.
     Rows that are copies of each other count as one. Columns of the documents named n_lines
     or n_removed are replaced.

@@ -22,10 +22,10 @@ def expected(rows):
         kept = []
         for line in text.split("\n"):
             content = line.strip(" \t\r")
-            if len(content) < MIN_CHARACTERS or not any(one_edit(content, e) for e in earlier):
+            if not content or not any(content == e or min(len(content), len(e)) >= MIN_CHARACTERS
+                                      and one_edit(content, e) for e in earlier):
                 kept.append(line)
-            if len(content) >= MIN_CHARACTERS:
-                earlier.append(content)
+            earlier.append(content)
         out[doc] = "\n".join(kept)
     return out
 
@@ -40,7 +40,7 @@ def changed(rng: random.Random, line: str) -> str:
 def test_equals_pairwise_comparison(spark):
     rng = random.Random(5)
     lines = ["".join(rng.choice("ab c") for _ in range(n)).strip() + "x"
-             for n in [*range(18, 36), 47, 48, 49, 63, 64, 65, 95, 96, 97, 128, 200, 321]]
+             for n in [1, 2, 9, *range(16, 36), 47, 48, 49, 63, 64, 65, 95, 96, 97, 128, 200, 321]]
     rows = []
     for doc in range(120):
         text = [changed(rng, changed(rng, rng.choice(lines)) if doc % 3 else rng.choice(lines))
@@ -60,7 +60,7 @@ def test_odd_rows(spark):
     got = sorted(((r[0] or 0, r[1], r[2], r[3]) for r in found.collect()), key=str)
     assert got == sorted([
         (0, line, 1, 0), (1, "", 1, 1), (1, "", 1, 1), (2, None, 0, 0), (3, "", 1, 0),
-        (4, "short\nshort", 3, 1), (5, "y" * 100_000, 1, 0), (6, "", 1, 1)], key=str)
+        (4, "short", 3, 2), (5, "y" * 100_000, 1, 0), (6, "", 1, 1)], key=str)
 
 
 def test_empty_table(spark):
