@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.llm import (bpe, decontamination, language, licenses, line_dedup, main_text,
-                       passages, personal_data, quality, simhash)
+from lapse.llm import (bpe, decontamination, importance, language, licenses, line_dedup,
+                       main_text, passages, personal_data, quality, quality_model, simhash,
+                       vector_codes)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -81,3 +82,26 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _read(spark, folder, "pages")
     return main_text.with_main_text(pages, main_text.fit_trees(pages, "page_id")).select(
         "page_id", "url", F.col("main_text").alias("text"), "n_chars")
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for each embedding, and how far it is from the vector."""
+    vectors = _read(spark, folder, "embeddings")
+    return vector_codes.compression_report(vectors, vector_codes.fit_codebooks(vectors))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document reads like the benchmark, and the drawn twentieth of them."""
+    return importance.draw_documents(
+        _read(spark, folder, "documents"), _read(spark, folder, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document, learned from two thirds of the labelled ones."""
+    docs = _read(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = quality_model.fit_quality(docs, _read(spark, folder, "labels").where(~held_out))
+    return quality_model.with_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality").alias("score"),
+        (F.col("quality") >= 0.5).cast("int").alias("predicted"))
