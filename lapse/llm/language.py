@@ -36,7 +36,10 @@ SLOTS = 1 << 15
 #: Letters of a language that must be in a script for it to count as one of its own.
 SCRIPT_SHARE = 0.01
 
-_CHARACTERS_AT_ONCE = 3_000_000
+_CHARACTERS_AT_ONCE = 300_000
+
+#: Words of a text that advance one after the other.
+_BLOCK = 256
 
 
 @cache
@@ -75,51 +78,82 @@ class LanguageModel:
     penalty: float = 12.0
 
     def word_scores(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First letter and number of letters of each word, and its score by language."""
-        at, scripts, slots = letter_slots(text)
-        if not len(at):
-            return at, at, np.zeros((0, len(self.languages)), np.float32)
-        first = np.flatnonzero(np.diff(at, prepend=-2) > 1)
-        scores = np.add.reduceat(self.slots[slots], first, axis=0) + self.scripts[scripts[first]]
-        return at[first], np.diff(first, append=len(at)), scores
+        """First letter and number of letters of each word, and its score by language.
+
+        Long texts are taken in parts that end at a space, as each letter takes many times its
+        own memory.
+        """
+        none = np.zeros(0, np.int64)
+        found = [(none, none, np.zeros((0, len(self.languages)), np.float32))]
+        begin = 0
+        while begin < len(text):
+            end = text.find(" ", begin + _CHARACTERS_AT_ONCE)
+            end = len(text) if end < 0 else end
+            at, scripts, slots = letter_slots(text[begin:end])
+            if len(at):
+                first = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+                scores = np.add.reduceat(self.slots[slots], first, axis=0)
+                found.append((at[first] + begin, np.diff(first, append=len(at)),
+                              scores + self.scripts[scripts[first]]))
+            begin = end
+        begins, letters, scores = map(np.concatenate, zip(*found))
+        return begins, letters, scores
 
     def best_paths(self, scores: list[np.ndarray]) -> list[np.ndarray]:
         """The language number of each word, for each text.
 
-        All texts advance together, one word a step, the longest ones first in line.
+        Texts are cut into blocks that advance together, one word a step, so a long text takes
+        no more steps than others. What the blocks before it add up to for each language is
+        worked out first, so the paths are those of whole texts.
         """
-        order = np.argsort([-len(s) for s in scores], kind="stable")
-        lengths = np.array([len(scores[i]) for i in order], np.int64)
-        begins = np.cumsum(lengths) - lengths
-        flat = np.concatenate([scores[i] for i in order])
-        came_from = np.zeros(flat.shape, np.int16)
-        own = np.arange(flat.shape[1], dtype=np.int16)
-        steps = int(lengths[0])
-        active = len(lengths) - np.searchsorted(lengths[::-1], np.arange(steps), side="right")
-        best = np.zeros((len(lengths), flat.shape[1]), np.float32)
-        for step in range(steps):
-            n = active[step]
-            at = begins[:n] + step
-            before = best[:n]
-            top = before.argmax(axis=1)
-            switched = before.max(axis=1)[:, None] - self.penalty
-            stay = before >= switched
-            came_from[at] = np.where(stay, own, top[:, None])
-            best[:n] = np.where(stay, before, switched) + flat[at]
-        language = best.argmax(axis=1)
-        path = np.zeros(len(flat), np.int16)
-        for step in range(steps - 1, -1, -1):
-            n = active[step]
-            at = begins[:n] + step
-            path[at] = language[:n]
-            language[:n] = came_from[at, language[:n]]
-        out: list[np.ndarray] = [path[:0]] * len(scores)
-        for place, i in enumerate(order):
-            out[i] = path[begins[place]:begins[place] + lengths[place]]
-        return out
-
-    def label(self, texts: list[str]) -> list[dict]:
-        """Main language, its share of the letters, and the spans of each text."""
+        width = min(_BLOCK, max(map(len, scores), default=0))
+        if not width:
+            return [np.zeros(0, np.int64)] * len(scores)
+        counts = np.array([max(1, -(-len(own) // width)) for own in scores])
+        firsts = np.cumsum(counts) - counts
+        # Words added at the end have score 0 in every language and change no path.
+        words = np.zeros((counts.sum() * width, len(self.languages)), np.float32)
+        for first, own in zip(firsts, scores):
+            words[first * width:first * width + len(own)] = own
+        words = words.reshape(-1, width, len(self.languages))
+        later = np.setdiff1d(np.arange(len(words)), firsts)
+
+        best = np.zeros((len(words), len(self.languages)), np.float32)
+        # Score of each block before a later one, by the language before and at its end.
+        through = np.where(np.eye(len(self.languages), dtype=bool), 0, -1e9).astype(
+            np.float32)[None].repeat(len(later), axis=0)
+        for step in range(width if len(later) else 0):
+            through = np.maximum(through, through.max(axis=2, keepdims=True) - self.penalty)
+            through += words[later - 1, step, None]
+        for block, gained in zip(later, through):
+            reached = (best[block - 1][:, None] + gained).max(axis=0)
+            best[block] = reached - reached.max()
+
+        own_number = np.arange(len(self.languages))
+        came_from = np.zeros(words.shape, np.int16)
+        for step in range(width):
+            switched = best.max(axis=1, keepdims=True) - self.penalty
+            stay = best >= switched
+            came_from[:, step] = np.where(stay, own_number, best.argmax(axis=1)[:, None])
+            best = np.where(stay, best, switched) + words[:, step]
+
+        last = best.argmax(axis=1)
+        # The language before each later block, by the one at its end.
+        entered = own_number[None].repeat(len(later), axis=0)
+        for step in range(width - 1 if len(later) else -1, -1, -1):
+            entered = np.take_along_axis(came_from[later, step], entered, axis=1).astype(np.int64)
+        for block, before in zip(later[::-1], entered[::-1]):
+            last[block - 1] = before[last[block]]
+        path = np.zeros(words.shape[:2], np.int64)
+        every = np.arange(len(words))
+        for step in range(width - 1, -1, -1):
+            path[:, step] = last
+            last = came_from[every, step, last]
+        flat = path.reshape(-1)
+        return [flat[first * width:first * width + len(own)] for first, own in zip(firsts, scores)]
+
+    def label(self, texts: list[str], with_spans: bool = True) -> list[dict]:
+        """Main language, its share of the letters, and if asked for the spans of each text."""
         words = [self.word_scores(text) for text in texts]
         rows = []
         for text, (begins, letters, _), path in zip(
@@ -129,7 +163,7 @@ class LanguageModel:
                 continue
             by_language = np.bincount(path, letters, len(self.languages))
             main = int(by_language.argmax())
-            changes = np.flatnonzero(np.diff(path, prepend=-1))
+            changes = np.flatnonzero(np.diff(path, prepend=-1)) if with_spans else path[:0]
             starts = begins[changes].tolist()
             rows.append({
                 "language": self.languages[main],
@@ -188,8 +222,9 @@ def fit_languages(labelled: DataFrame, key: str, text: str = "text", language: s
                          np.where(ruled_out, -100, 0).astype(np.float32))
 
 
-def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add columns language, language_share and language_spans.
+def with_language(docs: DataFrame, model: LanguageModel, text: str = "text",
+                  with_spans: bool = True) -> DataFrame:
+    """Add columns language, language_share and language_spans (empty unless asked for).
 
     language is the one that holds most letters of the text; language_share is its part of
     them. Spans have a language and character offsets. A text that is null or has no letter
@@ -207,9 +242,9 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
             part.append(text.as_py() or "")
             size += len(part[-1])
             if size > _CHARACTERS_AT_ONCE:
-                rows += sent.value.label(part)
+                rows += sent.value.label(part, with_spans)
                 part, size = [], 0
-        rows += sent.value.label(part) if part else []
+        rows += sent.value.label(part, with_spans) if part else []
         spans = pa.list_(pa.struct(
             [("start", pa.int32()), ("end", pa.int32()), ("language", pa.string())]))
         return pa.array(rows, pa.struct(

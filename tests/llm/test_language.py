@@ -4,15 +4,17 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 
+from lapse.llm import language
 from lapse.llm.language import (UNKNOWN, LanguageModel, fit_languages, held_out, letter_slots,
                                 with_language)
 
 SYLLABLES = {"aa": "ka lo mi tu ren", "bb": "sch ein ver heit pf", "cc": "щу ра не ли до"}
 
 
-def text(rng, language, n):
-    return " ".join("".join(rng.choices(SYLLABLES[language].split(), k=rng.randrange(1, 4)))
+def text(rng, name, n):
+    return " ".join("".join(rng.choices(SYLLABLES[name].split(), k=rng.randrange(1, 4)))
                     for _ in range(n)).capitalize()
 
 
@@ -41,7 +43,9 @@ def test_held_out_accuracy_and_spans(spark):
     assert got[5].language in SYLLABLES and got[6].language == "cc" and got[0].language == "aa"
 
 
-def test_best_path_equals_trying_all():
+@pytest.mark.parametrize("block", [2, 3, 256])
+def test_best_path_equals_trying_all(monkeypatch, block):
+    monkeypatch.setattr(language, "_BLOCK", block)
     rng = np.random.default_rng(3)
     model = LanguageModel(["a", "b", "c"], np.zeros((1, 3)), np.zeros((1, 3)), penalty=1.5)
     scores = [rng.normal(size=(n, 3)).astype(np.float32) for n in (5, 0, 1, 7, 3)]
