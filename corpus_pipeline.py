@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lapse.llm import bpe, decontamination, language, line_dedup, simhash
 from lapse.llm.keys import sent_if_small
+from lapse.llm.workers import texts_in_small_batches
 from lapse.session import checkpoint_dir, work_folder
 
 
@@ -20,8 +21,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     The model learns from the documents that have a language. Names already there stay.
     """
+    texts_in_small_batches(spark)
     model = language.fit_languages(docs.where(~language.held_out("doc_id")), "doc_id")
-    labelled = language.with_language(docs, model).where(
+    labelled = language.with_language(docs, model, with_spans=False).where(
         (F.col("language") != language.UNKNOWN) & (F.col("language_share") >= 0.5))
     return labelled.withColumn("lang", F.coalesce("lang", "language")).select(docs.columns)
 
@@ -34,6 +36,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
+    texts_in_small_batches(spark)
     checkpoint_dir(spark)
     copies = simhash.near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(sent_if_small(copies), "doc_id", "left_anti").select(docs.columns)
@@ -41,6 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
+    texts_in_small_batches(spark)
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     return decontamination.find_contamination(docs, benchmark).where("n_hit = 0").select(
         docs.columns)
@@ -48,6 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each text, with digests of the ids and of what they decode to."""
+    texts_in_small_batches(spark)
     return bpe.with_tokens(docs).select(
         "doc_id", "lang", "source", "n_tokens", "token_ids", "ids_sha256", "decoded_sha256")
 
