@@ -71,18 +71,40 @@ def run_buckets(text: bytes, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
         before = words[max(0, len(words) - LONGEST + 1):]
 
 
-def bucket_counts(texts: DataFrame, text: str = "text", buckets: int = 10_000) -> np.ndarray:
-    """How many runs of all texts fall into each bucket. Null texts have none."""
+def with_runs(texts: DataFrame, text: str = "text", buckets: int = 10_000) -> DataFrame:
+    """Replace the text by n_words and runs, the bucket numbers of all its runs in 4 bytes or less.
+
+    Null texts have none.
+    """
+    kind = np.min_scalar_type(buckets - 1)
+
+    @F.arrow_udf("struct<n_words:long,runs:binary>")
+    def find(values: pa.Array) -> pa.Array:
+        counts, runs = [], []
+        for value in values.cast(pa.large_binary()):
+            found = list(run_buckets(value.as_py() or b"", buckets))
+            counts.append(sum(n for n, _ in found))
+            runs.append(b"".join(part.astype(kind).tobytes() for _, part in found))
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(runs, pa.binary())],
+                                          ["n_words", "runs"])
+
+    return texts.withColumn("_runs", find(text)).drop("n_words", "runs", text).select(
+        "*", "_runs.*").drop("_runs")
+
+
+def bucket_counts(runs: DataFrame, buckets: int = 10_000) -> np.ndarray:
+    """How many runs of all texts fall into each bucket."""
+    kind = np.min_scalar_type(buckets - 1)
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
-            for value in batch[0].cast(pa.large_binary()):
-                for _, found in run_buckets(value.as_py() or b"", buckets):
-                    counts += np.bincount(found, minlength=buckets)
+            for value in batch[0]:
+                counts += np.bincount(np.frombuffer(value.as_py(), kind), minlength=buckets)
         place = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"bucket": place, "n": counts[place]})
 
-    totals = texts.select(text).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(
+    totals = runs.select("runs").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(
         F.sum("n").alias("n")).toArrow()
     counts = np.zeros(buckets, np.int64)
     counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
@@ -108,28 +130,28 @@ def draw_documents(docs: DataFrame, target: DataFrame, key: str = "doc_id", text
     equals; rows with the same key get the same noise and each its own rank. An empty target
     gives every document gains from its own frequencies alone.
     """
-    gains = bucket_gains(bucket_counts(docs, text, buckets), bucket_counts(target, text, buckets))
-
-    @F.arrow_udf("struct<n_words:long,n_features:long,weight:long>")
-    def weigh(texts: pa.Array) -> pa.Array:
-        rows = []
-        for value in texts.cast(pa.large_binary()):
-            words = features = weight = 0
-            for n, found in run_buckets(value.as_py() or b"", buckets):
-                words += n
-                features += len(found)
-                weight += int(gains[found].sum())
-            rows.append((words, features, weight))
-        columns = np.array(rows, np.int64).reshape(-1, 3).T
-        return pa.StructArray.from_arrays([pa.array(c) for c in columns],
-                                          ["n_words", "n_features", "weight"])
-
-    digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(key).cast("string"), F.lit(""))),
+    # Finding the runs takes nearly all the time, so they are stored for the second use.
+    runs = materialize(with_runs(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")),
+                                 "_text", buckets), "word-runs")
+    wanted = with_runs(target.select(F.col(text).alias("_text")), "_text", buckets)
+    gains = bucket_gains(bucket_counts(runs, buckets), bucket_counts(wanted, buckets))
+    kind = np.min_scalar_type(buckets - 1)
+
+    @F.arrow_udf("struct<n_features:long,weight:long>")
+    def weigh(values: pa.Array) -> pa.Array:
+        found = [np.frombuffer(value.as_py(), kind) for value in values]
+        return pa.StructArray.from_arrays(
+            [pa.array([len(own) for own in found], pa.int64()),
+             pa.array([int(gains[own].sum()) for own in found], pa.int64())],
+            ["n_features", "weight"])
+
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("_key").cast("string"), F.lit(""))),
                     256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 2.0 ** 32
     noise = F.floor(-1000 * F.log(-F.log(uniform))).cast("long")
-    weighed = materialize(docs.select(F.col(key), noise.alias("noise"), weigh(text).alias("w")).select(
-        key, "w.*", (F.col("w.weight") + F.col("noise")).alias("score")), "importance")
+    weighed = materialize(runs.select("_key", "n_words", weigh("runs").alias("w")).select(
+        F.col("_key").alias(key), "n_words", "w.*", (F.col("w.weight") + noise).alias("score")),
+        "importance")
     eligible = weighed.where(F.col("n_words") >= min_words)
     drawn = eligible.count() * percent // 100
     ranked = positions(eligible, [F.desc("score"), F.asc_nulls_last(key)], "rank")
