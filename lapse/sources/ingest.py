@@ -2,15 +2,15 @@
 
 CSV exports are read as text with quoting rules that keep commas, doubled quotes and
 line breaks inside a field, bound to the declared columns **by header name** (never by
-position), and then cast; values that cannot be cast become null instead of failing
-the job, so they can be counted by the type checks.
+position), and then cast. Every record keeps its text and whether all its values fit their
+types, so a load can set aside the ones that don't and account for every row.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,29 +24,57 @@ MISSING = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def read_csv_export(spark: SparkSession, path: str, table: str,
-                    multi_line: bool = False) -> DataFrame:
-    """Read a headed CSV export of ``table`` under its declared raw schema.
+#: Columns that records carry besides those of their table: the fields as CSV text, and
+#: whether a value does not fit its type.
+RECORD, UNPARSABLE = "_record", "_unparsable"
+
+
+def _parsed(text: Column, kind: T.DataType) -> Column:
+    """The value of a field, null if it does not fit; 40.0 is a whole number."""
+    if isinstance(kind, T.StringType):
+        return text
+    if isinstance(kind, T.IntegerType):
+        number = text.try_cast("decimal(38,10)")
+        return F.when(number == F.floor(number), number.try_cast("int"))
+    return text.try_cast(kind)
+
+
+def read_records(spark: SparkSession, path: str, table: str, multi_line: bool = False
+                 ) -> DataFrame:
+    """The columns of ``table`` from a headed CSV export, with ``_record`` and ``_unparsable``.
 
     ``multi_line`` is needed for review texts with quoted line breaks; it makes each
-    file one split, so it is enabled only for that table. Empty fields
-    and those in ``MISSING`` are null.
+    file one split, so it is enabled only for that table. Text is kept as it is: spaces,
+    quotes and line breaks. Empty fields and those in ``MISSING`` are null. A record is
+    unparsable if a value does not fit its type or the number of fields is wrong.
     """
     schema = RAW[table]
-    text = (spark.read.option("header", True).option("multiLine", multi_line)
-            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
-            .option("inferSchema", False).csv(path))
-    missing = [f.name for f in schema.fields if f.name not in text.columns]
+    options = {"header": True, "multiLine": multi_line, "quote": '"', "escape": '"'}
+    header = spark.read.options(**options).csv(path).columns
+    missing = [name for name in schema.names if name not in header]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
-    cols = []
+    malformed = "_malformed"
+    text = spark.read.options(**options, mode="PERMISSIVE", columnNameOfCorruptRecord=malformed
+                              ).schema(T.StructType([T.StructField(name, T.StringType())
+                                                     for name in [*header, malformed]])).csv(path)
+    columns, unfit = [], F.col(malformed).isNotNull()
     for field in schema.fields:
-        raw = F.when(~F.col(field.name).isin(*MISSING), F.col(field.name))
-        if isinstance(field.dataType, T.StringType):
-            cols.append(raw.alias(field.name))
-        else:
-            cols.append(raw.try_cast(field.dataType).alias(field.name))
-    return text.select(*cols)
+        given = F.when(~F.col(field.name).isin("", *MISSING), F.col(field.name))
+        value = _parsed(given, field.dataType)
+        unfit |= given.isNotNull() & value.isNull()
+        columns.append(value.alias(field.name))
+    fields = F.to_csv(F.struct(*schema.names), {"quote": '"', "escape": '"', "quoteAll": "true",
+                                                "ignoreLeadingWhiteSpace": "false",
+                                                "ignoreTrailingWhiteSpace": "false"})
+    return text.select(*columns, F.coalesce(malformed, fields).alias(RECORD),
+                       unfit.alias(UNPARSABLE))
+
+
+def read_csv_export(spark: SparkSession, path: str, table: str,
+                    multi_line: bool = False) -> DataFrame:
+    """The typed columns of a headed CSV export; values that do not fit are null."""
+    return read_records(spark, path, table, multi_line).select(*RAW[table].names)
 
 
 def measure_as_int(c) -> F.Column:
@@ -100,17 +128,21 @@ def find_exports(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     return paths
 
 
-def read_csv_exports(spark: SparkSession, folder: str):
-    """All nine tables from the CSV exports in ``folder``, as ``Tables``.
-
-    A table can come in several files, each with its own header and column order.
+def export_records(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The records of all nine tables from the CSV exports in ``folder`` (``read_records``).
 
-    Only review exports carry quoted line breaks, so only they are read multi-line
-    (a multi-line CSV file cannot be split across tasks).
+    A table can come in several files, each with its own header and column order. Only
+    review exports carry quoted line breaks, so only they are read multi-line (a multi-line
+    CSV file cannot be split across tasks).
     """
-    from lapse.sources.tables import Tables
-    frames = {name: reduce(DataFrame.unionByName, [
-        read_csv_export(spark, path, name, multi_line=(name == "order_reviews"))
+    return {name: reduce(DataFrame.unionByName, [
+        read_records(spark, path, name, multi_line=(name == "order_reviews"))
         for path in find_exports(spark, folder, suffix)])
         for name, suffix in EXPORT_SUFFIXES.items()}
-    return Tables.of(spark, **frames)
+
+
+def read_csv_exports(spark: SparkSession, folder: str):
+    """All nine tables from the CSV exports in ``folder``, as ``Tables``."""
+    from lapse.sources.tables import Tables
+    return Tables.of(spark, **{name: records.select(*RAW[name].names)
+                               for name, records in export_records(spark, folder).items()})

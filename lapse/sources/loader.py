@@ -3,6 +3,7 @@
 Every row is classified before anything is written. A row is rejected by the first
 rule it breaks, in this order:
 
+0. CSV records only: a value that does not fit its type (``unparsable``);
 1. keyed tables: a null key part (``null_key``); extra copies of an identical row
    (``duplicate_row``, one copy stays); every row of a key held by differing rows
    (``conflicting_key``);
@@ -25,6 +26,9 @@ typed tables written (overwrite mode).
 Restarts: after a table is written, a marker records the input fingerprint and counts.
 A rerun over unchanged input skips tables whose marker matches and rewrites the
 others whole, so no table is missing, partial or mixed from two runs.
+
+Records of CSV exports are loaded in the same way. They carry their text (``_record``), which
+goes to the quarantine with the rule that the record breaks.
 """
 
 from __future__ import annotations
@@ -34,12 +38,14 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapse.operators.checks import has_fraction, state_too_long
 from lapse.sources import files
-from lapse.sources.ingest import INT_MAX, INT_MIN
+from lapse.sources.ingest import (
+    EXPORT_SUFFIXES, INT_MAX, INT_MIN, RECORD, UNPARSABLE, export_records, find_exports,
+)
 from lapse.sources.keys import with_surrogate_key
 from lapse.sources.schemas import (
     FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, PRODUCT_MEASURES, STATE_COLUMNS, TYPED,
@@ -54,20 +60,25 @@ def _first(rule: Column, broken: Column, name: str) -> Column:
     return F.when(rule.isNull() & F.coalesce(broken, F.lit(False)), F.lit(name)).otherwise(rule)
 
 
-def _key_rules(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cols = df.columns
-    rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
+def _key_rules(df: DataFrame, keys: Sequence[str], record: Sequence[str]) -> DataFrame:
+    cols = [c for c in df.columns if c not in record]
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+    # Equal rows can be written in several ways (40 and 40.0); the first one stands for all.
+    first = F.row_number().over(Window.partitionBy(*cols).orderBy(*record)) == 1 if record \
+        else F.lit(True)
+    rows = rows.withColumn("_first", first)
     incomplete = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    variants = (rows.where(~incomplete).groupBy(*keys)
+    variants = (rows.where(~incomplete & F.col("_first")).groupBy(*keys)
                 .agg(F.count(F.lit(1)).alias("_variants")))
     rows = rows.join(variants, list(keys), "left")
     rule = (F.when(incomplete, F.lit("null_key"))
-            .when(F.col("_variants") > 1, F.lit("conflicting_key")))
+            .when(F.col("_variants") > 1, F.lit("conflicting_key"))
+            .when(~F.col("_first"), F.lit("duplicate_row")))
     rows = rows.withColumn(RULE, rule)
-    main = rows.select(*cols, F.when(F.col(RULE).isNull(), F.lit(1).cast("long"))
+    main = rows.select(*df.columns, F.when(F.col(RULE).isNull(), F.lit(1).cast("long"))
                        .otherwise(F.col(COPIES)).alias(COPIES), RULE)
     extra = rows.where(F.col(RULE).isNull() & (F.col(COPIES) > 1)).select(
-        *cols, (F.col(COPIES) - 1).alias(COPIES), F.lit("duplicate_row").alias(RULE))
+        *df.columns, (F.col(COPIES) - 1).alias(COPIES), F.lit("duplicate_row").alias(RULE))
     return main.unionByName(extra)
 
 
@@ -76,9 +87,15 @@ def classify(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFra
 
     ``parents`` maps a parent table name to its accepted rows.
     """
+    record = [RECORD] if RECORD in df.columns else []
+    unparsable = None
+    if UNPARSABLE in df.columns:
+        unparsable = df.where(UNPARSABLE).drop(UNPARSABLE).withColumns(
+            {COPIES: F.lit(1).cast("long"), RULE: F.lit("unparsable")})
+        df = df.where(~F.col(UNPARSABLE)).drop(UNPARSABLE)
     cols = df.columns
     if name in PRIMARY_KEYS:
-        out = _key_rules(df, PRIMARY_KEYS[name])
+        out = _key_rules(df, PRIMARY_KEYS[name], record)
     else:
         out = df.select(*cols, F.lit(1).cast("long").alias(COPIES),
                         F.lit(None).cast("string").alias(RULE))
@@ -103,7 +120,8 @@ def classify(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFra
                .withColumn(RULE, _first(F.col(RULE), F.col(column).isNotNull()
                                         & F.col(found).isNull(), f"missing_{parent}"))
                .drop(found))
-    return out.select(*cols, COPIES, RULE)
+    out = out.select(*cols, COPIES, RULE)
+    return out if unparsable is None else out.unionByName(unparsable)
 
 
 def typed(name: str, accepted: DataFrame) -> DataFrame:
@@ -135,16 +153,19 @@ def _committed(spark: SparkSession, out: str, name: str, fp: str | None) -> dict
     return marker if marker.get("fingerprint") == fp else None
 
 
-def load_dataset(t: Tables, out: str, tables: Sequence[str] | None = None) -> DataFrame:
+def load_dataset(t: Tables, out: str, tables: Sequence[str] | None = None,
+                 inputs: Sequence[str] | None = None) -> DataFrame:
     """Classify all tables, then write the typed tables (all, or ``tables``) under ``out``.
 
     Returns ``table_name, rows_read, rows_loaded, rows_rejected`` per written table,
-    taken from the load's own records.
+    taken from the load's own records. ``inputs`` are the files that a restarted load must
+    find unchanged, by default the tables' own.
     """
     spark = t.spark
     targets = [n for n in LOAD_ORDER if tables is None or n in tables]
-    fp = (files.fingerprint(spark, [f"{t.folder}/{n}.parquet" for n in LOAD_ORDER])
-          if t.folder else None)
+    if inputs is None and t.folder:
+        inputs = [f"{t.folder}/{n}.parquet" for n in LOAD_ORDER]
+    fp = files.fingerprint(spark, list(inputs)) if inputs else None
     staging = f"{out}/_staging/{uuid.uuid4().hex}"
     done = {n: _committed(spark, out, n, fp) for n in LOAD_ORDER}
     accepted: dict[str, DataFrame] = {}
@@ -183,6 +204,35 @@ def load_dataset(t: Tables, out: str, tables: Sequence[str] | None = None) -> Da
         rows, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint")
 
 
+#: What became of a record, by the rule it broke first; all others lack a loaded parent.
+OUTCOMES = {
+    "unparsable": "unparsable", "null_key": "key", "duplicate_row": "key",
+    "conflicting_key": "key", "null_person": "person", "state_too_long": "domain",
+    "not_integer": "domain",
+}
+
+
+def load_csv_exports(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Load all CSV exports in ``folder`` and count every record by what became of it.
+
+    Returns ``table_name, outcome, rows``: ``loaded``, or the check that the record failed
+    first (``unparsable``, ``key``, ``person``, ``domain``, ``reference``). Rejected records are
+    under ``_quarantine`` with their text, rule and number of copies. A stopped load can be run
+    again and goes on from the tables it has finished.
+    """
+    paths = [path for suffix in EXPORT_SUFFIXES.values()
+             for path in find_exports(spark, folder, suffix)]
+    records = Tables.of(spark, **export_records(spark, folder))
+    loaded = load_dataset(records, out, inputs=paths).select(
+        "table_name", F.lit("loaded").alias("outcome"), F.col("rows_loaded").alias("rows"))
+    rule = F.create_map(*[F.lit(x) for pair in OUTCOMES.items() for x in pair])[F.col("rule")]
+    rejected = [spark.read.parquet(f"{out}/_quarantine/{name}").select(
+        "table_name", F.coalesce(rule, F.lit("reference")).alias("outcome"),
+        F.col("copies").alias("rows")) for name in LOAD_ORDER]
+    return reduce(DataFrame.unionByName, [loaded.where("rows > 0"), *rejected]).groupBy(
+        "table_name", "outcome").agg(F.sum("rows").alias("rows"))
+
+
 def stored_row_counts(spark: SparkSession, out: str) -> DataFrame:
     """Rows of each committed typed table under ``out``, read back from storage."""
     frames = [spark.read.parquet(f"{out}/{n}").agg(F.count(F.lit(1)).alias("rows_loaded"))

@@ -172,3 +172,58 @@ def test_exports_found_by_suffix_and_loaded_from_csv(spark, tmp_path):
 def _mk(folder, suffix):
     folder.mkdir()
     return folder / f"b_{suffix}.csv"
+
+
+def _write_export(folder, name, rows, part="a"):
+    columns = RAW[name].names
+    text = [",".join(columns)] + [",".join(row) for row in rows]
+    folder.mkdir(exist_ok=True)
+    (folder / f"{part}_{ingest.EXPORT_SUFFIXES[name]}.csv").write_text("\n".join(text) + "\n")
+
+
+# Made-up exports with a record for every outcome.
+EXPORTS = {
+    "category_translation": [["cat", "Category"]],
+    "sellers": [["s1", "1037.0", "' x '", "SP"], ["s2", "1.5", "x", "SP"], ["s3", "1", "x", "ABC"]],
+    "products": [["p1", "cat"] + ["40.0"] * 7, ["p2", "NA"] + ["40.5"] * 7, ["p3", ""] + ["abc"] * 7],
+    "customers": [["c1", "u1", "1", "x", "SP"], ["c2", "null", "1", "x", "SP"],
+                  ["c3", "u3", "1", "x", "SP"], ["c3", "u3", "1.0", "x", "SP"],
+                  ["c4", "u4", "1", "x", "SP"], ["c4", "u5", "1", "x", "SP"]],
+    "shop_orders": [["o1", "c1", "delivered"] + ["2021-03-01 10:00:00"] * 5,
+                    ["o2", "c4", "delivered"] + ["2021-03-01 10:00:00"] * 5,
+                    ["o3", "c1", "delivered"] + ["yesterday"] * 5],
+    "order_items": [["o1", "1", "p1", "s1", "", "1.00", "2.00"],
+                    ["o1", "2", "p1", "s1", "", "123456789.00", "2.00"],
+                    ["o1", "3", "p1", "s3", "", "1.00", "2.00"], ["o1", "4"]],
+    "order_payments": [["o1", "1", "voucher", "1", "x"]],
+    "order_reviews": [["r1", "o1", "5", "", '"two\nlines, ""quoted"""', "", ""]],
+    "geolocation": [["1", "0.5", "0.5", "x", "SP"]] * 2,
+}
+OUTCOMES = {
+    ("category_translation", "loaded", 1), ("sellers", "loaded", 1), ("sellers", "unparsable", 1),
+    ("sellers", "domain", 1), ("products", "loaded", 1), ("products", "domain", 1),
+    ("products", "unparsable", 1), ("customers", "loaded", 2), ("customers", "person", 1),
+    ("customers", "key", 3), ("shop_orders", "loaded", 1), ("shop_orders", "reference", 1),
+    ("shop_orders", "unparsable", 1), ("order_items", "loaded", 1), ("order_items", "unparsable", 2),
+    ("order_items", "reference", 1), ("order_payments", "unparsable", 1),
+    ("order_reviews", "loaded", 1), ("geolocation", "loaded", 2)}
+
+
+def test_every_csv_record_is_accounted_for(spark, tmp_path):
+    for name, rows in EXPORTS.items():
+        _write_export(tmp_path / "one", name, rows)
+        _write_export(tmp_path / "two", name, rows[::2], "a")
+        _write_export(tmp_path / "two", name, rows[1::2], "b")
+    for folder in ("one", "two"):
+        out = str(tmp_path / f"out-{folder}")
+        got = loader.load_csv_exports(spark, str(tmp_path / folder), out)
+        assert set(map(tuple, got.collect())) == OUTCOMES
+        again = loader.load_csv_exports(spark, str(tmp_path / folder), out)
+        assert set(map(tuple, again.collect())) == OUTCOMES
+    review = spark.read.parquet(f"{out}/order_reviews").first()
+    assert review.review_comment_message == 'two\nlines, "quoted"'
+    assert spark.read.parquet(f"{out}/sellers").first().seller_city == "' x '"
+    kept = {r._record: r.rule for r in spark.read.parquet(f"{out}/_quarantine/customers").collect()}
+    assert kept['"c3","u3","1.0","x","SP"'] == "duplicate_row"
+    bad = spark.read.parquet(f"{out}/_quarantine/order_payments").first()
+    assert bad._record == '"o1","1","voucher","1","x"' and bad.payment_value is None
