@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lapse.operators import checks
 from lapse.operators.ranking import materialize
 from lapse.plans import (
-    approx, churn, cohorts, drivers, features, model, profile, repurchase, rfm, scoring, value,
+    approx, backtest, churn, cohorts, drivers, features, model, movements, offers, panel, profile,
+    repurchase, rfm, routes, scoring, value,
 )
 from lapse.session import work_folder
 from lapse.sources import ingest, keys, layout, loader, sql
@@ -307,3 +308,27 @@ def train_once_score_later(spark: SparkSession, folder: str) -> DataFrame:
     for scored_at in ("2023-08-30 00:00:00", "2023-08-31 00:00:00"):
         scoring.score(spark, features_path, model_path, predictions_path, scored_at)
     return scoring.risk_bands(spark, features_path, predictions_path)
+
+
+def churn_training_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return panel.churn_training_panel(_t(spark, folder))
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest.walk_forward_backtest(churn_training_panel(spark, folder))
+
+
+def winback_offers(spark: SparkSession, folder: str) -> DataFrame:
+    return offers.write_offers(_t(spark, folder), work_folder(spark, "offers"))
+
+
+def delivery_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return routes.delivery_routes(_t(spark, folder))
+
+
+def monthly_customer_movements(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.monthly_customer_movements(_t(spark, folder))
+
+
+def retention_wide(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.retention_wide(cohort_retention(spark, folder))

@@ -94,6 +94,19 @@ def write_retention_matrix(t: Tables, path: str) -> DataFrame:
     return t.spark.read.parquet(path).orderBy("cohort_date")
 
 
+def retention_wide(retention: DataFrame, months: int = 29) -> DataFrame:
+    """The cohort matrix for heatmap tools: columns ``m1`` to ``m<months>``, null where empty.
+
+    All columns are there, whichever offsets occur. A greater offset fails the job.
+    """
+    too_late = F.raise_error(F.concat(F.lit(f"more than {months} months after the cohort: "),
+                                      F.col("months_since").cast("string"))).cast("double")
+    cells = [F.max(F.when(F.col("months_since") > months, too_late)
+                   .when(F.col("months_since") == i, F.col("pct_retained"))).alias(f"m{i}")
+             for i in range(1, months + 1)]
+    return retention.groupBy("cohort_date").agg(*cells).orderBy("cohort_date")
+
+
 # Reference SQL (DuckDB dialect).
 COHORT_ASSIGNMENT_SQL = f"""WITH {PURCHASE_TABLES_SQL},
 first AS (SELECT customer_unique_id, min(ts) AS f FROM purchases GROUP BY 1)
@@ -124,3 +137,6 @@ filled AS (
 lists AS (SELECT cohort_date, list(pct_retained ORDER BY i) AS retained FROM filled GROUP BY 1)
 SELECT d.cohort_date, coalesce(l.retained, CAST([] AS DOUBLE[])) AS retained
 FROM (SELECT DISTINCT cohort_date FROM r) d LEFT JOIN lists l USING (cohort_date)"""
+RETENTION_WIDE_SQL = ("SELECT cohort_date, " + ", ".join(
+    f"max(CASE WHEN months_since = {i} THEN pct_retained END) AS m{i}" for i in range(1, 30))
+    + f" FROM ({COHORT_RETENTION_SQL}) GROUP BY 1")

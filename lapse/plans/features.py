@@ -49,7 +49,8 @@ def customer_features(t: Tables, days: int = 180) -> DataFrame:
         F.max(F.col("has_items").cast("int")).alias("has_items"),
         F.min(item_ts).alias("first"), F.max(item_ts).alias("last"),
         F.sum(F.when(F.col("has_items"), F.col("spend"))).alias("spend"),
-        F.sum("s").alias("s"), F.sum("c").alias("c"))
+        # The order's reviews count once, also if it has several purchase rows.
+        F.max("s").alias("s"), F.max("c").alias("c"))
     per_person = per_order.groupBy(PERSON).agg(
         F.sum("has_items").alias("order_count"),
         F.sum("spend").cast("decimal(21,2)").alias("total_spend"),
@@ -99,7 +100,8 @@ f AS (
   FROM purchases_with_items GROUP BY 1),
 r AS (
   SELECT p.customer_unique_id, avg(r.review_score) AS avg_review_score
-  FROM purchases p JOIN (SELECT DISTINCT * FROM order_reviews) r USING (order_id) GROUP BY 1)
+  FROM (SELECT DISTINCT customer_unique_id, order_id FROM purchases) p
+  JOIN (SELECT DISTINCT * FROM order_reviews) r USING (order_id) GROUP BY 1)
 SELECT customer_unique_id, order_count, total_spend,
   CAST(total_spend AS DOUBLE) / order_count AS avg_spend,
   CAST(floor((epoch(last) - epoch(first)) / 86400) AS BIGINT) AS tenure,

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.columns import ratio_half_up
-from lapse.operators.ranking import positions
+from lapse.operators.ranking import positions, positions_within
 
 
 def roc_auc(scored: DataFrame, label: str = "is_churned", score: str = "probability",
-            id_col: str = "customer_unique_id", digits: int = 3) -> DataFrame:
+            id_col: str = "customer_unique_id", digits: int = 3, by: Sequence[str] = ()
+            ) -> DataFrame:
     """Probability that a random positive outscores a random negative, ties counting half.
 
+    One row, or one for each ``by`` group.
+
     Computed as the Mann-Whitney rank sum with mid-ranks for tied scores: rows get
     exact global positions by score (distributed, no single-partition sort), each
     distinct score contributes ``positives * (first_position + (count - 1) / 2)``, and
@@ -20,12 +25,13 @@ def roc_auc(scored: DataFrame, label: str = "is_churned", score: str = "probabil
     Null when either class is empty.
     """
     rows = scored.select(F.col(score).alias("s"), F.col(label).cast("long").alias("y"),
-                         F.col(id_col).alias("id"))
-    ranked = positions(rows, [F.col("s").asc_nulls_first(), F.col("id").asc()], "pos")
-    groups = ranked.groupBy("s").agg(F.min("pos").alias("first"),
+                         F.col(id_col).alias("id"), *by)
+    order = [F.col("s").asc_nulls_first(), F.col("id").asc()]
+    ranked = positions_within(rows, by, order, "pos") if by else positions(rows, order, "pos")
+    groups = ranked.groupBy(*by, "s").agg(F.min("pos").alias("first"),
                                      F.count(F.lit(1)).alias("n"), F.sum("y").alias("p"))
     big = "decimal(38,0)"
-    totals = groups.agg(
+    totals = groups.groupBy(*by).agg(
         F.sum(F.col("p").cast(big) * (F.col("first").cast(big) * 2 + F.col("n") - 1))
         .alias("two_r"),
         F.sum("p").cast(big).alias("n1"), F.sum("n").cast(big).alias("n"))
@@ -33,7 +39,7 @@ def roc_auc(scored: DataFrame, label: str = "is_churned", score: str = "probabil
     numerator = F.col("two_r") - F.col("n1") * (F.col("n1") + 1)
     denominator = F.col("n1") * F.col("n0") * 2
     return totals.select(
-        F.when((F.col("n1") > 0) & (F.col("n0") > 0),
+        *by, F.when((F.col("n1") > 0) & (F.col("n0") > 0),
                ratio_half_up(numerator, denominator, digits, scale=1)).alias("roc_auc"))
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse.functions.columns import elapsed_seconds, whole_days
+from lapse.operators.medians import exact_medians
+from lapse.operators.ranking import materialize
 from lapse.plans.churn import CHURN_DAYS
 from lapse.plans.purchases import PERSON, PURCHASE_TABLES_SQL, TS, purchases, snapshot
 from lapse.plans.value import order_sequence
@@ -44,12 +46,13 @@ def inter_order_gaps(t: Tables, days: int = CHURN_DAYS) -> DataFrame:
     orders = order_sequence(t)
     before = orders.select(PERSON, (F.col("order_seq") + 1).alias("order_seq"),
                            F.col(TS).alias("before"))
-    gaps = orders.join(before, [PERSON, "order_seq"]).select(
-        PERSON, elapsed_seconds("before", TS).alias("seconds"))
+    gaps = materialize(orders.join(before, [PERSON, "order_seq"]).select(
+        PERSON, elapsed_seconds("before", TS).alias("seconds")), "gaps")
     people = gaps.groupBy(PERSON).agg(F.count("*").alias("n"))
+    median = exact_medians(gaps, "seconds").select("median").scalar()
     return gaps.agg(
         people.select(F.count("*")).scalar().alias("repeating_customers"),
-        F.count("*").alias("gaps"), (F.median("seconds") / _DAY).alias("median_gap_days"),
+        F.count("*").alias("gaps"), (median / _DAY).alias("median_gap_days"),
         F.count(F.when(F.col("seconds") > days * _DAY, 1)).alias(f"gaps_over_{days}"))
 
 

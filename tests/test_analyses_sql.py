@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from lapse.operators import checks
-from lapse.plans import churn, cohorts, drivers, features, profile, repurchase, rfm, value
+from lapse.plans import (
+    churn, cohorts, drivers, features, movements, offers, panel, profile, repurchase, rfm, routes,
+    value,
+)
 from lapse.sources import ingest, sql
 from lapse.sources.tables import Tables
 from tests.conftest import data_dir
@@ -23,6 +26,8 @@ CASES = [
     (repurchase, "inter_order_gaps"), (value, "cumulative_revenue"), (value, "order_sequence"), (value, "top_order_sequence"),
     (value, "frequency_segments"), (value, "monthly_active_people"),
     (cohorts, "cohort_assignment"), (cohorts, "cohort_retention"),
+    (panel, "churn_training_panel"), (offers, "winback_offers"), (routes, "delivery_routes"),
+    (movements, "monthly_customer_movements"),
     (rfm, "rfm_segments"), (rfm, "rfm_segment_summary"),
     (features, "customer_features"),
     (drivers, "churn_by_delivery_delay"), (drivers, "churn_by_review_score"),
@@ -49,6 +54,10 @@ def test_model_input_and_matrix(spark, folder):
                 features.MODEL_INPUT_SQL, con)
     assert_same(cohorts.retention_matrix(cohorts.cohort_retention(t)),
                 cohorts.RETENTION_MATRIX_SQL, con)
+    assert_same(cohorts.retention_wide(cohorts.cohort_retention(t)),
+                cohorts.RETENTION_WIDE_SQL, con)
+    with pytest.raises(Exception, match="more than 3 months"):
+        cohorts.retention_wide(cohorts.cohort_retention(t), months=3).collect()
     assert_same(ingest.typed_products(t.products), ingest.CSV_INGEST_SQL, con)
 
 
