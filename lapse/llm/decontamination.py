@@ -23,9 +23,9 @@ from lapse.llm.workers import build_once
 _HITS = "array<struct<item_id:string,first_word:int,last_word:int,start:int,end:int>>"
 
 
-def item_windows(items: list[tuple[str, bytes]], window: int) -> dict[bytes, list[str]]:
+def item_windows(items: list[tuple[str | None, bytes]], window: int) -> dict[bytes, list[str | None]]:
     """Each window of item words, joined by spaces, with the items that hold it."""
-    found: dict[bytes, list[str]] = defaultdict(list)
+    found: dict[bytes, list[str | None]] = defaultdict(list)
     for item_id, text in items:
         words = folded_words(text)
         for i in range(max(1, len(words) - window + 1) if words else 0):
@@ -35,7 +35,7 @@ def item_windows(items: list[tuple[str, bytes]], window: int) -> dict[bytes, lis
     return dict(found)
 
 
-def _automaton(windows: dict[bytes, list[str]]) -> ahocorasick.Automaton:
+def _automaton(windows: dict[bytes, list[str | None]]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for words, items in windows.items():
         # One character per byte: offsets found in the scan are byte offsets.
@@ -73,11 +73,11 @@ def find_items(text: bytes, automaton: ahocorasick.Automaton) -> tuple[int, list
 
 
 def _slices(benchmark: DataFrame, item_id: str, item_text: str,
-            slice_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
+            slice_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """The items in lists of bounded size, read one partition at a time."""
-    part: list[tuple[str, bytes]] = []
+    part: list[tuple[str | None, bytes]] = []
     size = 0
-    rows = benchmark.where(F.col(item_id).isNotNull() & F.col(item_text).isNotNull()).select(
+    rows = benchmark.where(F.col(item_text).isNotNull()).select(
         F.col(item_id).cast("string"), F.col(item_text).cast("binary"))
     for item, text in rows.toLocalIterator():
         part.append((item, bytes(text)))
@@ -96,8 +96,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     hits lists, for each item, the stretches of its windows in the document, in words and
     in characters of the original text (ends: last word inclusive, character exclusive).
     n_hit is the number of words in any stretch. An item shorter than a window counts as
-    one window; items and documents without words, and null ones, match nothing. Columns
-    of the documents with one of the new names are replaced.
+    one window; items and documents without words, and null ones, match nothing. Items without
+    an id count as one item whose id is null. Columns of the documents with one of the new names
+    are replaced.
 
     The automaton is sent to every worker, so its size is bounded: items beyond
     slice_bytes of text go to further automata, each of which scans the documents again.
@@ -134,7 +135,10 @@ def _scan(patterns, key: str):
 
 
 def contamination_report(found: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """One row per document: how much of it is hit, and by how many items."""
+    """One row per document: how much of it is hit, and by how many items.
+
+    All items without an id count as one, which the digest of the ids leaves out.
+    """
     items = F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["item_id"])))
     return found.select(
         doc_id, "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),

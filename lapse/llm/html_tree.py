@@ -12,8 +12,9 @@ from html import unescape
 
 import numpy as np
 
+# Only a quote behind an equals sign begins a value; others are part of a broken tag.
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>|<[/!?][^>]*>""",
     re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _LETTERS = re.compile(r"[a-z]+")
@@ -43,6 +44,10 @@ OTHER_WORDS = frozenset(
     "replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split())
 
+#: A class name with one of these says what the page has elsewhere or is laid out for, as in
+#: "with-sidebar", and nothing about the element's own text.
+MENTIONS = frozenset("with has no without layout enabled disabled".split())
+
 FEATURES = ("mark", "steps_to_mark", "depth", "text", "link_share", "text_per_block", "sentences",
             "siblings", "same_siblings", "place", "sibling_text", "list_item")
 #: Features that repeat what the weak labels are made from.
@@ -65,7 +70,10 @@ def _mark(tag: str, attributes: str) -> int:
     words = {tag}
     if attributes:
         for found in _NAMES.findall(attributes):
-            words.update(_LETTERS.findall("".join(found).lower()))
+            for name in "".join(found).lower().split():
+                own = _LETTERS.findall(name)
+                if MENTIONS.isdisjoint(own):
+                    words.update(own)
     return -1 if words & OTHER_WORDS else 1 if words & ARTICLE_WORDS else 0
 
 

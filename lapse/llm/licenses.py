@@ -29,6 +29,9 @@ NAMES = {
     "bsd-2-name": "bsd 2 clause license",
     "bsd-3-name": "bsd 3 clause license",
     "bsd-name": "bsd license",
+    "cc-by-nc-name": "cc by nc",
+    "cc-by-nd-name": "cc by nd",
+    "cc-by-sa-name": "cc by sa",
     "cc0-name": "cc0",
     "epl-name": "eclipse public license",
     "isc-name": "isc license",
@@ -43,7 +46,6 @@ TEMPLATES = {
     "apache-notice": "licensed under the apache license version 2 0",
     "bsd-conditions": "redistribution and use in source and binary forms with or without "
                       "modification are permitted provided that the following conditions are met",
-    "cc-by-nc-notice": "licensed under cc by nc 4 0",
     "cc-notice": "this work is licensed under a creative commons attribution license",
     "gpl-notice": "this program is free software you can redistribute it and or modify it under "
                   "the terms of the gnu general public license",
@@ -55,6 +57,13 @@ TEMPLATES = {
     "no-warranty": "the software is provided as is without warranty of any kind express or implied",
 }
 
+#: Words that make a line or run something else than the template of this label.
+UNLIKE = {
+    "cc-notice": "noncommercial sharealike noderivatives noderivs",
+    "gpl-notice": "affero lesser library",
+    "gpl-work": "affero lesser library",
+}
+
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
@@ -108,7 +117,7 @@ def _license_names(text: Column) -> Column:
                       for label, name in NAMES.items()])
     lower = F.lower(text)
     # Searching for plain words first spares most texts the patterns.
-    return F.when(F.contains(lower, F.lit("license")) | F.contains(lower, F.lit("cc0")),
+    return F.when(F.contains(lower, F.lit("license")) | F.contains(lower, F.lit("cc")),
                   F.array_compact(named)).otherwise(F.expr("cast(array() as array<string>)"))
 
 
@@ -138,22 +147,26 @@ def template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    containment: float = 0.8, across_lines: bool = False) -> DataFrame:
     """Lines that hold at least the given share of a template's distinct words.
 
+    Lines with a word in UNLIKE for that template are left out.
+
     One row per line and template: the document's id, line (from 0), label and containment.
     Null texts have no lines. Sentences may be wrapped: across_lines also compares overlapping
     runs of words, long enough for any template wherever lines end. Their line is null.
     """
     templates = templates or TEMPLATES
     sets = {label: set(words.split()) for label, words in templates.items()}
-    order = by_frequency(docs, text, set().union(*sets.values()))
+    unlike = {label: UNLIKE.get(label, "").split() for label in templates}
+    order = by_frequency(docs, text, set().union(*sets.values(), *unlike.values()))
     first_words = []
     for label, words in sets.items():
         ordered = [word for word in order if word in words]
         needed = ceil(containment * len(ordered) - 1e-9)
-        first_words += [(word, place, label, ordered, needed)
+        first_words += [(word, place, label, ordered, needed, unlike[label])
                         for place, word in enumerate(ordered[:len(ordered) - needed + 1])]
     # As many rows as the templates have first words.
     index = docs.sparkSession.createDataFrame(
-        first_words, "word string, place int, label string, template array<string>, needed int")
+        first_words, "word string, place int, label string, template array<string>, needed int, "
+        "unlike array<string>")
     known = F.array(*[F.lit(word) for word in order])
     # Most texts hold none of the first words, so neither does any part of them.
     possible_docs = docs.where(F.arrays_overlap(
@@ -170,7 +183,7 @@ def template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     possible = F.least(F.size("template") - F.col("place"), F.size("held") - F.col("at"))
     shared = F.size(F.array_intersect("template", "held"))
     return pairs.where((F.size("held") >= F.col("needed")) & (possible >= F.col("needed"))).where(
-        shared >= F.col("needed")).select(
+        (shared >= F.col("needed")) & ~F.arrays_overlap("held", "unlike")).select(
         doc_id, "line", "label", (shared / F.size("template")).alias("containment")).distinct()
 
 

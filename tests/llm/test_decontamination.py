@@ -30,7 +30,7 @@ def test_equals_direct_search(spark):
     rng = random.Random(1)
     word = ["Ab", "cd", "ÉE", "x1", "ß", "don't", "Q"]
     items = [(i, " ".join(rng.choices(word, k=rng.choice([1, 3, 9, 10, 11, 14, 25]))))
-             for i in range(40)] + [(7, None), (8, ""), (None, "cd cd"), (12, "...")]
+             for i in range(40)] + [(7, None), (8, ""), (None, "Q Q Q"), (12, "...")]
     docs = []
     for i in range(150):
         parts = rng.choices(word, k=rng.randrange(30))
@@ -43,9 +43,9 @@ def test_equals_direct_search(spark):
     for slice_bytes in (2_000_000, 100):  # one automaton, then several
         found = find_contamination(frame, benchmark, slice_bytes=slice_bytes)
         for row in found.collect():
-            n_words, n_hit, ids = expected(row.text, [i for i in items if i[0] is not None])
+            n_words, n_hit, ids = expected(row.text, items)
             assert (row.n_words, row.n_hit) == (n_words, n_hit)
-            assert sorted({h.item_id for h in row.hits}) == ids
+            assert sorted({str(h.item_id) for h in row.hits}) == ids
             for h in row.hits:
                 assert words(row.text[h.start:h.end]) == words(row.text)[h.first_word:h.last_word + 1]
 

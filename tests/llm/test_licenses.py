@@ -4,7 +4,7 @@ import random
 import re
 import textwrap
 
-from lapse.llm.licenses import NAMES, PHRASES, TEMPLATES, license_report, template_lines
+from lapse.llm.licenses import NAMES, PHRASES, TEMPLATES, UNLIKE, license_report, template_lines
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -50,7 +50,8 @@ def test_template_join_finds_every_pair(spark):
     expected = {(doc, line, label) for doc, text in rows if text
                 for line, content in enumerate(text.split("\n"))
                 for label, template in TEMPLATES.items()
-                if len(set(words(content)) & set(template.split())) >= 0.8 * len(set(template.split()))}
+                if len(set(words(content)) & set(template.split())) >= 0.8 * len(set(template.split()))
+                and not set(words(content)) & set(UNLIKE.get(label, "").split())}
     assert {(r.doc_id, r.line, r.label) for r in found.collect()} == expected
     assert expected
 
@@ -74,5 +75,18 @@ def test_names_in_plain_sentences(spark):
         assert label in r.labels.split(",") and r.score == (1 if label else 0)
 
 
+def test_licenses_that_differ_in_a_word(spark):
+    texts = {
+        "This text is licensed under CC BY 4.0.": "cc-by",
+        "This text is licensed under CC BY-SA 4.0.": "cc-by,cc-by-sa-name",
+        "This text is licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc-name",
+        "This work is licensed under the GNU Lesser General Public License, version 3.":
+            "gpl,lgpl-name",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-work",
+    }
+    found = license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.labels for r in found.orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_empty_table(spark):
     assert license_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0

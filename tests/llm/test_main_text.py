@@ -42,6 +42,10 @@ def test_marked_and_unmarked_pages(spark):
         f"<div><ul>{menu}</ul></div><div><p>{long}</p><p>Yes.</p><p>{long}</p></div>":
             f"{long} Yes. {long}",
         f'<div class="post-body"><p>{long}<div class="reader-comments"><p>{long}</div></div>': long,
+        f'<div class="layout with-sidebar"><p>{long}</p></div>': long,
+        f'<div class="post has-comments"><p>{long}</p></div>': long,
+        f'<div class="post"><p title="5"" class="a">{long}</p></div>': long,
+        f"<div class='post'><p it's title='5 > 4'>{long}</p></div>": long,
         f"<main><p>x<b>y</b>\n z<br>w</p><form>Name</form><p>{long}</p></main>": f"xy z w {long}",
         '<p title="a>b>': 'b>',
     }
