@@ -117,7 +117,7 @@ def _license_names(text: Column) -> Column:
                       for label, name in NAMES.items()])
     lower = F.lower(text)
     # Searching for plain words first spares most texts the patterns.
-    return F.when(F.contains(lower, F.lit("license")) | F.contains(lower, F.lit("cc")),
+    return F.when(F.contains(lower, F.lit("license")) | lower.rlike(f"cc(0|{_BETWEEN}+by)"),
                   F.array_compact(named)).otherwise(F.expr("cast(array() as array<string>)"))
 
 
