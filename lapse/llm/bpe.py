@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
@@ -27,6 +28,29 @@ WORD_END = "</w>"
 #: Strings that Python's split() drops but that are not white space in a tokenizer file.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 
+#: Capitals of Unicode 16 and 17, which Python's tables may lack, and their small letters.
+LATER_CAPITALS = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3,
+    0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B,
+    **{capital: capital + 0x20 for capital in range(0x10D50, 0x10D66)},
+    **{capital: capital + 0x1B for capital in range(0x16EA0, 0x16EB9)},
+}
+_LATER_CAPITAL = re.compile(f"[{''.join(map(chr, LATER_CAPITALS))}]")
+
+#: Ranges with all letters and digits that came after Unicode 16. The regex module knows them, the
+#: tokenizers library doesn't yet.
+LATER_LETTERS = [
+    (0x558, 0x558), (0x58B, 0x58C), (0x88F, 0x88F), (0xC5C, 0xC5C), (0xCDC, 0xCDC),
+    (0x208F, 0x208F), (0x209D, 0x209F), (0xA7CE, 0xA7CF), (0xA7D2, 0xA7D2), (0xA7D4, 0xA7D4),
+    (0xA7DD, 0xA7F1), (0xAB6C, 0xAB6D), (0x107BB, 0x107BF), (0x10940, 0x10959),
+    (0x10EC5, 0x10EEE), (0x11B0A, 0x11B0A), (0x11DB0, 0x11DF1), (0x1246F, 0x1246F),
+    (0x12475, 0x1247F), (0x12550, 0x12686),
+    (0x16EA0, 0x16ED3), (0x16FF2, 0x16FF6), (0x187F8, 0x187FF), (0x18CD6, 0x18CDA),
+    (0x18D09, 0x191D2), (0x1B123, 0x1B128), (0x1B168, 0x1B168), (0x1D6A6, 0x1D6A6),
+    (0x1DF1F, 0x1DF24), (0x1DF2B, 0x1DFFF), (0x1E6C0, 0x1E6FF), (0x2B73A, 0x2B73F),
+    (0x2B81E, 0x2B81E), (0x2CEA2, 0x2CEAD), (0x323B0, 0x3FC3F),
+]
+
 #: Encodings kept within a partition; beyond this it starts anew, so memory is bounded.
 KNOWN_WORDS = 250_000
 
@@ -38,6 +62,14 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def with_known_letters(pattern: str) -> str:
+    r"""The pattern (in the form of regex.V1) with \p{L} and \p{N} as of Unicode 16."""
+    later = "".join(f"{chr(first)}-{chr(last)}" for first, last in LATER_LETTERS)
+    for kind in r"\p{L}", r"\p{N}":
+        pattern = pattern.replace(kind, f"[{kind}--[{later}]]")
+    return pattern
+
+
 class WordEncoder:
     """Encodes lower-case words that end with an end-of-word mark.
 
@@ -69,8 +101,9 @@ class WordEncoder:
         self.text |= {i: token.encode() for token, i in self.special.items()}
         self.specials = regex.compile(
             f"({'|'.join(map(regex.escape, self.special))})" if self.special else "(?!)()")
-        self.pieces = regex.compile(
-            file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.ascii_pieces = regex.compile(pattern)
+        self.pieces = regex.compile(with_known_letters(pattern), regex.V1)
         # Tokens that their own text is not encoded to never occur.
         for tokens in self.inner, self.final:
             for data, i in list(tokens.items()):
@@ -151,6 +184,8 @@ class WordEncoder:
                 continue
             if not part.isascii():
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+                if _LATER_CAPITAL.search(part):
+                    part = part.translate(LATER_CAPITALS)
             part = part.lower()
             found += regex.findall(r"\S+", part) if _SEPARATORS.search(part) else part.split()
         return found
@@ -161,7 +196,7 @@ class WordEncoder:
             self.forget()
         known = self.known
         chunked = [self.chunks(text) for text in texts]
-        pieces = {chunk: self.pieces.findall(chunk)
+        pieces = {chunk: (self.ascii_pieces if chunk.isascii() else self.pieces).findall(chunk)
                   for chunk in set().union(*chunked).difference(known)}
         words = self.encode_words({p.encode() for found in pieces.values() for p in found})
         for chunk, found in pieces.items():

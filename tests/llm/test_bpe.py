@@ -32,6 +32,16 @@ def test_equals_library(library):
         assert encoder.decode(ids).decode() == library.decode(expected, skip_special_tokens=False)
 
 
+def test_every_character_equals_library(library):
+    encoder = WordEncoder(tokenizer_source())
+    letters = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000]
+    for begin in range(0, len(letters), 50_000):
+        texts = [f"a{c}b {c}1" for c in letters[begin:begin + 50_000]]
+        expected = library.encode_batch(texts, add_special_tokens=False)
+        assert [text for text, ids, e in zip(texts, encoder.encode(texts), expected)
+                if np.frombuffer(ids, "<u4").tolist() != e.ids] == []
+
+
 def test_columns_and_odd_rows(spark, library):
     rows = [(i, text, "old") for i, text in enumerate([*TEXTS, None, TEXTS[2]])]
     frame = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")
