@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lapse.operators import checks
 from lapse.operators.ranking import materialize
 from lapse.plans import (
-    approx, backtest, churn, cohorts, drivers, features, model, movements, offers, panel, profile,
-    repurchase, rfm, routes, scoring, value,
+    approx, backtest, churn, cohorts, drift, drivers, features, forecast, model, movements, offers,
+    panel, phrases, profile, repurchase, rfm, routes, scoring, value,
 )
 from lapse.session import work_folder
 from lapse.sources import ingest, keys, layout, loader, sql
@@ -332,3 +332,15 @@ def monthly_customer_movements(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_wide(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.retention_wide(cohort_retention(spark, folder))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return drift.feature_drift(churn_training_panel(spark, folder))
+
+
+def spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.spend_forecast(_t(spark, folder), work_folder(spark, "forecasts"))
+
+
+def churn_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    return phrases.churn_phrases(_t(spark, folder))

@@ -33,7 +33,7 @@ def tested_snapshots(panel: DataFrame, days: int = 180) -> tuple[list[datetime],
     return snapshots, {m: n for m, n in known.items() if n}
 
 
-def _number(snapshots: list[datetime]) -> Column:
+def snapshot_number(snapshots: list[datetime]) -> Column:
     """The place of column ``snapshot`` among these, from 0."""
     return F.create_map(*[x for i, m in enumerate(snapshots)
                           for x in (F.lit(m).cast("timestamp_ntz"), F.lit(i))])[F.col("snapshot")]
@@ -47,7 +47,7 @@ def _medians(panel: DataFrame, snapshots: list[datetime], learns_from: dict) ->
         F.struct(F.lit(m).cast("timestamp_ntz").alias("tested"), F.lit(first).alias("first"))
         for m, first in learns_from.items()]))
     # One row for each month and distinct score, whatever the number of people.
-    rows = counts.withColumn("t", tested).where(_number(snapshots) < F.col("t.first"))
+    rows = counts.withColumn("t", tested).where(snapshot_number(snapshots) < F.col("t.first"))
     return dict(rows.groupBy("t.tested").agg(
         F.percentile("avg_review_score", 0.5, F.col("n"))).collect())
 
@@ -159,7 +159,7 @@ def walk_forward_backtest(panel: DataFrame, days: int = 180) -> DataFrame:
               "roc_auc double")
     if not learns_from:
         return spark.createDataFrame([], schema)
-    rows = panel.select(_number(snapshots).alias("number"),
+    rows = panel.select(snapshot_number(snapshots).alias("number"),
                         *[F.col(c).cast("double") for c in KNOWN], LAPSED)
     tested = sorted(learns_from)
     found = _medians(panel, snapshots, learns_from)
