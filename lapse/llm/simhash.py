@@ -128,8 +128,11 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS,
     own = F.pmod(F.xxhash64("fingerprint"), parts).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.struct(
         F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
+    # Spark takes the keys to be as small as the fingerprints that they are made from, so without
+    # the hint it may collect all of them to send them to every worker.
     groups = (
-        keyed.join(shared, "key").select("key", "fingerprint", F.explode(pairs).alias("pair"))
+        keyed.hint("merge").join(shared, "key")
+        .select("key", "fingerprint", F.explode(pairs).alias("pair"))
         .groupBy("key", "pair").agg(F.collect_list("fingerprint").alias("fingerprints"))
         .where(F.size("fingerprints") > 1))
     return groups.select(F.explode(stars("fingerprints")).alias("edge")).select("edge.*").distinct()

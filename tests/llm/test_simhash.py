@@ -59,6 +59,13 @@ def test_links_equal_all_pairs(spark):
         assert found == expected
 
 
+def test_keys_are_never_sent_to_every_worker(spark):
+    """Fingerprints are few bytes but have many keys, which no single machine should hold."""
+    found = linked_fingerprints(spark.range(200).selectExpr("xxhash64(id) fingerprint").distinct())
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_groups_and_odd_rows(spark):
     rng = random.Random(4)
     base = [rng.choice("One two THREE four, five six seven é ß".split()) for _ in range(400)]
