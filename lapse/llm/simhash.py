@@ -121,7 +121,7 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS,
 
     # A fixed number of partitions: a few megabytes of fingerprints have many keys.
     partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = fingerprints.repartition(partitions, "fingerprint").select(
+    keyed = fingerprints.repartition(partitions).select(
         "fingerprint", F.explode(keys("fingerprint")).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / block).cast("int")
