@@ -62,24 +62,26 @@ def _first(rule: Column, broken: Column, name: str) -> Column:
 
 def _key_rules(df: DataFrame, keys: Sequence[str], record: Sequence[str]) -> DataFrame:
     cols = [c for c in df.columns if c not in record]
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+    # Rows are dealt out once, by the first key part: copies, variants of a key and (for lines
+    # of an order) the order they refer to then meet without moving whole rows again.
+    rows = df.repartition(keys[0]).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
     # Equal rows can be written in several ways (40 and 40.0); the first one stands for all.
     first = F.row_number().over(Window.partitionBy(*cols).orderBy(*record)) == 1 if record \
         else F.lit(True)
-    rows = rows.withColumn("_first", first)
+    rows = rows.withColumn("_first", first).withColumn(
+        "_variants", F.count(F.when(F.col("_first"), 1)).over(Window.partitionBy(*keys)))
     incomplete = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    variants = (rows.where(~incomplete & F.col("_first")).groupBy(*keys)
-                .agg(F.count(F.lit(1)).alias("_variants")))
-    rows = rows.join(variants, list(keys), "left")
-    rule = (F.when(incomplete, F.lit("null_key"))
-            .when(F.col("_variants") > 1, F.lit("conflicting_key"))
-            .when(~F.col("_first"), F.lit("duplicate_row")))
-    rows = rows.withColumn(RULE, rule)
-    main = rows.select(*df.columns, F.when(F.col(RULE).isNull(), F.lit(1).cast("long"))
-                       .otherwise(F.col(COPIES)).alias(COPIES), RULE)
-    extra = rows.where(F.col(RULE).isNull() & (F.col(COPIES) > 1)).select(
-        *df.columns, (F.col(COPIES) - 1).alias(COPIES), F.lit("duplicate_row").alias(RULE))
-    return main.unionByName(extra)
+    rows = rows.withColumn(RULE, F.when(incomplete, F.lit("null_key"))
+                           .when(F.col("_variants") > 1, F.lit("conflicting_key"))
+                           .when(~F.col("_first"), F.lit("duplicate_row")))
+
+    def part(copies: Column, rule: Column) -> Column:
+        return F.struct(copies.cast("long").alias(COPIES), rule.cast("string").alias(RULE))
+
+    one, rest = part(F.lit(1), F.lit(None)), part(F.col(COPIES) - 1, F.lit("duplicate_row"))
+    return rows.select(*df.columns, F.inline(
+        F.when(F.col(RULE).isNotNull(), F.array(part(F.col(COPIES), F.col(RULE))))
+        .when(F.col(COPIES) > 1, F.array(one, rest)).otherwise(F.array(one))))
 
 
 def classify(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:

@@ -12,6 +12,7 @@ from lapse.sources.keys import with_surrogate_key
 from lapse.sources.schemas import LOAD_ORDER, RAW
 from lapse.sources.tables import Tables
 from tests.conftest import data_dir
+from tests.hand_fixture import hand_tables
 
 
 def test_csv_export_binds_by_name_and_keeps_quoted_text(spark, tmp_path):
@@ -227,3 +228,9 @@ def test_every_csv_record_is_accounted_for(spark, tmp_path):
     assert kept['"c3","u3","1.0","x","SP"'] == "duplicate_row"
     bad = spark.read.parquet(f"{out}/_quarantine/order_payments").first()
     assert bad._record == '"o1","1","voucher","1","x"' and bad.payment_value is None
+
+
+def test_key_checks_move_rows_once(spark):
+    customers = hand_tables(spark).customers
+    plan = loader.classify("customers", customers, {})._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange hashpartitioning") == 1
