@@ -2,8 +2,9 @@
 
 CSV exports are read as text with quoting rules that keep commas, doubled quotes and
 line breaks inside a field, bound to the declared columns **by header name** (never by
-position), and then cast. Every record keeps its text and whether all its values fit their
-types, so a load can set aside the ones that don't and account for every row.
+position), and then cast. Every record keeps what its text has beyond its values and whether
+all values fit their types, so a load can set aside the ones that don't, with their text, and
+account for every row.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ MISSING = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-#: Columns that records carry besides those of their table: the fields as CSV text, and
-#: whether a value does not fit its type.
+#: Columns that records carry besides those of their table: the texts that cannot be told from
+#: the values (see ``record_text``), and whether a value does not fit its type.
 RECORD, UNPARSABLE = "_record", "_unparsable"
 
 
@@ -39,6 +40,24 @@ def _parsed(text: Column, kind: T.DataType) -> Column:
     return text.try_cast(kind)
 
 
+def _untold(text: Column, value: Column, kind: T.DataType) -> Column:
+    """The text of a field, null if its value is written just so."""
+    told = text.eqNullSafe(value.cast("string"))
+    if isinstance(kind, T.DoubleType):  # grouping makes -0.0 and 0.0 one value
+        told &= value.isNull() | (value != 0)
+    return F.when(~told, text)
+
+
+def record_text(table: str) -> Column:
+    """The CSV text of a record of ``table``, from its values and ``_record``."""
+    names, untold = RAW[table].names, F.col(RECORD)
+    fields = [F.coalesce(untold[i], F.col(name).cast("string")).alias(name)
+              for i, name in enumerate(names)]
+    return F.coalesce(untold[len(names)], F.to_csv(F.struct(*fields), {
+        "quote": '"', "escape": '"', "quoteAll": "true", "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false"}))
+
+
 def read_records(spark: SparkSession, path: str, table: str, multi_line: bool = False
                  ) -> DataFrame:
     """The columns of ``table`` from a headed CSV export, with ``_record`` and ``_unparsable``.
@@ -47,6 +66,10 @@ def read_records(spark: SparkSession, path: str, table: str, multi_line: bool =
     file one split, so it is enabled only for that table. Text is kept as it is: spaces,
     quotes and line breaks. Empty fields and those in ``MISSING`` are null. A record is
     unparsable if a value does not fit its type or the number of fields is wrong.
+
+    ``_record`` holds a text for each field that its value does not give back (01037, NA), and
+    last the whole text of a record with a wrong number of fields. It is null for most records,
+    so rows are hardly larger than their values when they are moved.
     """
     schema = RAW[table]
     options = {"header": True, "multiLine": multi_line, "quote": '"', "escape": '"'}
@@ -58,17 +81,16 @@ def read_records(spark: SparkSession, path: str, table: str, multi_line: bool =
     text = spark.read.options(**options, mode="PERMISSIVE", columnNameOfCorruptRecord=malformed
                               ).schema(T.StructType([T.StructField(name, T.StringType())
                                                      for name in [*header, malformed]])).csv(path)
-    columns, unfit = [], F.col(malformed).isNotNull()
+    columns, untold, unfit = [], [], F.col(malformed).isNotNull()
     for field in schema.fields:
         given = F.when(~F.col(field.name).isin("", *MISSING), F.col(field.name))
         value = _parsed(given, field.dataType)
         unfit |= given.isNotNull() & value.isNull()
         columns.append(value.alias(field.name))
-    fields = F.to_csv(F.struct(*schema.names), {"quote": '"', "escape": '"', "quoteAll": "true",
-                                                "ignoreLeadingWhiteSpace": "false",
-                                                "ignoreTrailingWhiteSpace": "false"})
-    return text.select(*columns, F.coalesce(malformed, fields).alias(RECORD),
-                       unfit.alias(UNPARSABLE))
+        untold.append(_untold(F.col(field.name), value, field.dataType))
+    untold.append(F.col(malformed))
+    record = F.when(F.coalesce(*untold).isNotNull(), F.array(*untold))
+    return text.select(*columns, record.alias(RECORD), unfit.alias(UNPARSABLE))
 
 
 def read_csv_export(spark: SparkSession, path: str, table: str,

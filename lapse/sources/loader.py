@@ -27,8 +27,8 @@ Restarts: after a table is written, a marker records the input fingerprint and c
 A rerun over unchanged input skips tables whose marker matches and rewrites the
 others whole, so no table is missing, partial or mixed from two runs.
 
-Records of CSV exports are loaded in the same way. They carry their text (``_record``), which
-goes to the quarantine with the rule that the record breaks.
+Records of CSV exports are loaded in the same way. The text of a rejected one (``_record``) goes
+to the quarantine with the rule that it breaks.
 """
 
 from __future__ import annotations
@@ -45,6 +45,7 @@ from lapse.operators.checks import has_fraction, state_too_long
 from lapse.sources import files
 from lapse.sources.ingest import (
     EXPORT_SUFFIXES, INT_MAX, INT_MIN, RECORD, UNPARSABLE, export_records, find_exports,
+    record_text,
 )
 from lapse.sources.keys import with_surrogate_key
 from lapse.sources.schemas import (
@@ -143,6 +144,11 @@ def typed(name: str, accepted: DataFrame) -> DataFrame:
     return out
 
 
+def _write(rows: DataFrame, path: str) -> None:
+    """Store ``rows`` in place of what ``path`` holds; ids take half the space under zstd."""
+    rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
+
+
 def _marker(out: str, name: str) -> str:
     return f"{out}/_commits/{name}.json"
 
@@ -176,8 +182,7 @@ def load_dataset(t: Tables, out: str, tables: Sequence[str] | None = None,
         if done[name]:
             accepted[name] = spark.read.parquet(f"{out}/{name}")
             continue
-        classify(name, t.table(name), accepted).write.mode("overwrite").parquet(
-            f"{staging}/{name}")
+        _write(classify(name, t.table(name), accepted), f"{staging}/{name}")
         staged[name] = spark.read.parquet(f"{staging}/{name}")
         accepted[name] = staged[name].where(F.col(RULE).isNull())
     markers = {}
@@ -190,12 +195,13 @@ def load_dataset(t: Tables, out: str, tables: Sequence[str] | None = None,
             F.coalesce(F.sum(F.when(F.col(RULE).isNull(), F.col(COPIES))), F.lit(0))
             .alias("loaded")).first()
         files.write_text(spark, _marker(out, name), json.dumps({"state": "writing"}))
-        typed(name, accepted[name]).write.mode("overwrite").parquet(f"{out}/{name}")
-        (staged[name].where(F.col(RULE).isNotNull())
-         .select(F.lit(name).alias("table_name"), F.col(RULE).alias("rule"),
-                 F.col(COPIES).alias("copies"),
-                 *[c for c in staged[name].columns if c not in (COPIES, RULE)])
-         .write.mode("overwrite").parquet(f"{out}/_quarantine/{name}"))
+        _write(typed(name, accepted[name]), f"{out}/{name}")
+        _write(staged[name].where(F.col(RULE).isNotNull()).select(
+            F.lit(name).alias("table_name"), F.col(RULE).alias("rule"),
+            F.col(COPIES).alias("copies"),
+            *[record_text(name).alias(c) if c == RECORD else F.col(c)
+              for c in staged[name].columns if c not in (COPIES, RULE)]),
+            f"{out}/_quarantine/{name}")
         markers[name] = {"fingerprint": fp, "rows_read": int(counts["read"]),
                          "rows_loaded": int(counts["loaded"])}
         files.write_text(spark, _marker(out, name), json.dumps(markers[name]))

@@ -234,3 +234,15 @@ def test_key_checks_move_rows_once(spark):
     customers = hand_tables(spark).customers
     plan = loader.classify("customers", customers, {})._jdf.queryExecution().executedPlan()
     assert plan.toString().count("Exchange hashpartitioning") == 1
+
+
+def test_records_carry_only_text_that_values_lack(spark, tmp_path):
+    # Made-up records: one as Spark writes it, the others with texts that their values lose.
+    rows = [["1037", "0.5", "1.5", "x", "SP"], ["01037", "-0.0", "NA", "x", ""], ["1", "0.5"]]
+    _write_export(tmp_path, "geolocation", rows)
+    path = ingest.find_exports(spark, str(tmp_path), ingest.EXPORT_SUFFIXES["geolocation"])[0]
+    records = ingest.read_records(spark, path, "geolocation")
+    plain = records.where("geolocation_zip_code_prefix = 1037 and geolocation_lng = 1.5").first()
+    assert plain[ingest.RECORD] is None
+    texts = {r[0] for r in records.select(ingest.record_text("geolocation")).collect()}
+    assert texts == {'"1037","0.5","1.5","x","SP"', '"01037","-0.0","NA","x",""', "1,0.5"}
