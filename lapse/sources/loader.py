@@ -25,7 +25,9 @@ typed tables written (overwrite mode).
 
 Restarts: after a table is written, a marker records the input fingerprint and counts.
 A rerun over unchanged input skips tables whose marker matches and rewrites the
-others whole, so no table is missing, partial or mixed from two runs.
+others whole, so no table is missing, partial or mixed from two runs. Staged tables have markers
+too: what a stopped load has checked is not checked again. Its staged tables stay under
+``_staging``, as a load deletes only what it staged itself.
 
 Records of CSV exports are loaded in the same way. The text of a rejected one (``_record``) goes
 to the quarantine with the rule that it breaks.
@@ -174,7 +176,8 @@ def load_dataset(t: Tables, out: str, tables: Sequence[str] | None = None,
     if inputs is None and t.folder:
         inputs = [f"{t.folder}/{n}.parquet" for n in LOAD_ORDER]
     fp = files.fingerprint(spark, list(inputs)) if inputs else None
-    staging = f"{out}/_staging/{uuid.uuid4().hex}"
+    staging = f"{out}/_staging/{fp or uuid.uuid4().hex}"
+    own = not files.exists(spark, staging)
     done = {n: _committed(spark, out, n, fp) for n in LOAD_ORDER}
     accepted: dict[str, DataFrame] = {}
     staged: dict[str, DataFrame] = {}
@@ -182,7 +185,9 @@ def load_dataset(t: Tables, out: str, tables: Sequence[str] | None = None,
         if done[name]:
             accepted[name] = spark.read.parquet(f"{out}/{name}")
             continue
-        _write(classify(name, t.table(name), accepted), f"{staging}/{name}")
+        if not _committed(spark, staging, name, fp):
+            _write(classify(name, t.table(name), accepted), f"{staging}/{name}")
+            files.write_text(spark, _marker(staging, name), json.dumps({"fingerprint": fp}))
         staged[name] = spark.read.parquet(f"{staging}/{name}")
         accepted[name] = staged[name].where(F.col(RULE).isNull())
     markers = {}
@@ -205,7 +210,9 @@ def load_dataset(t: Tables, out: str, tables: Sequence[str] | None = None,
         markers[name] = {"fingerprint": fp, "rows_read": int(counts["read"]),
                          "rows_loaded": int(counts["loaded"])}
         files.write_text(spark, _marker(out, name), json.dumps(markers[name]))
-    files.delete_own(spark, staging)
+    unfinished = fp and any(not done[n] and n not in markers for n in LOAD_ORDER)
+    if own and not unfinished:
+        files.delete_own(spark, staging)
     rows = [(n, m["rows_read"], m["rows_loaded"], m["rows_read"] - m["rows_loaded"])
             for n, m in markers.items()]
     return spark.createDataFrame(

@@ -110,6 +110,23 @@ def test_restart_gives_the_uninterrupted_tables(spark, tmp_path):
     assert tuple(pks) == (1, expected["order_reviews"], expected["order_reviews"])
 
 
+def test_restart_checks_no_table_again(spark, tmp_path, monkeypatch):
+    (tmp_path / "input").write_text("unchanged")
+    t, out, inputs = _dirty_tables(spark), str(tmp_path / "out"), [str(tmp_path / "input")]
+    checked, classify = [], loader.classify
+    monkeypatch.setattr(loader, "classify", lambda name, *rest: (
+        checked.append(name), classify(name, *rest))[1])
+    loader.load_dataset(t, out, tables=LOAD_ORDER[:4], inputs=inputs)
+    counts = {r.table_name: (r.rows_read, r.rows_loaded) for r in
+              loader.load_dataset(t, out, inputs=inputs).collect()}
+    assert checked == list(LOAD_ORDER)
+    assert counts["customers"] == (6, 2) and counts["order_items"] == (3, 1)
+    # Changed input is checked anew.
+    (tmp_path / "input").write_text("changed input")
+    loader.load_dataset(t, out, inputs=inputs)
+    assert checked == list(LOAD_ORDER) * 2
+
+
 def test_surrogate_key_is_one_to_n(spark):
     df = Tables.read(spark, data_dir("odd")).reviews
     keyed = with_surrogate_key(df)
